@@ -172,23 +172,23 @@ PROMOTION_SCHEMA = T.StructType([
 ])
 
 
-def promotion_decision(batch_preds: DataFrame, ref_preds: DataFrame, gate: DataFrame, batch: str,
-                       champion_version: int | None, has_champion: bool, label: str = "label",
-                       raw_label: str = "raw_label", champion: str = "champion", candidate: str = "candidate",
+def promotion_decision(batch_preds: DataFrame, ref_preds: DataFrame, gate: DataFrame, null_labels: DataFrame,
+                       batch: str, champion_version: int | None, has_champion: bool, label: str = "label",
+                       champion: str = "champion", candidate: str = "candidate",
                        min_improvement: float = 0.01, max_ref_regression: float = 0.02) -> DataFrame:
     """A decision row: bootstrap without a champion, else promote when every rule passes.
 
-    Rules: no null label among the batch's rows (``labels_incomplete``); the
-    candidate beats the champion by ``min_improvement`` (``no_improvement``); it
-    is at most ``max_ref_regression`` worse on the reference slice
-    (``unstable``); the hard gate accepted the batch (``hard_gate``).
+    Rules: no null label among the batch's rows (``labels_incomplete``, from
+    the one-row ``null_labels`` count); the candidate beats the champion by
+    ``min_improvement`` (``no_improvement``); it is at most
+    ``max_ref_regression`` worse on the reference slice (``unstable``); the
+    hard gate accepted the batch (``hard_gate``).
     """
     y = F.col(label).cast("double")
-    b = batch_preds.agg(
+    b = attach_row(batch_preds.agg(
         F.sqrt(F.avg(F.pow(y - F.col(champion), 2))).alias("rmse_champion"),
         F.sqrt(F.avg(F.pow(y - F.col(candidate), 2))).alias("rmse_candidate"),
-        F.count_if(F.col(raw_label).isNull()).alias("_null_labels"),
-    )
+    ), null_labels)
     r = ref_preds.agg(
         F.sqrt(F.avg(F.pow(y - F.col(champion), 2))).alias("rmse_champion_ref"),
         F.sqrt(F.avg(F.pow(y - F.col(candidate), 2))).alias("rmse_candidate_ref"),
