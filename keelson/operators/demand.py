@@ -216,3 +216,23 @@ def ceil_share(fraction: float, n: int) -> int:
 
 def zones_of(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
+
+
+def zone_state(labelled: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per run and active zone: closed ticks, last tick and its decision, report counts by label,
+    fallbacks and ticks whose final decision is NEED."""
+    per_label = labelled.groupBy("run_id", "zone_id").agg(
+        *[F.count_if(F.col("label") == lab).cast("bigint").alias(name)
+          for lab, name in (("accepted", "accepted"), ("duplicate", "duplicates"), ("late", "late"),
+                            ("inactive", "inactive"))])
+    per_tick = decisions.groupBy("run_id", "zone_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("closed_ticks"),
+        F.max("tick_id").alias("last_tick"),
+        F.max_by("decision", "tick_id").alias("last_decision"),
+        F.count_if("used_fallback").cast("bigint").alias("fallbacks"),
+        F.count_if(F.col("decision") == "NEED").cast("bigint").alias("need_ticks"),
+    )
+    return per_tick.join(per_label, ["run_id", "zone_id"], "left").select(
+        "run_id", "zone_id", "closed_ticks", "last_tick", "last_decision",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("accepted", "duplicates", "late", "inactive")],
+        "fallbacks", "need_ticks").orderBy("run_id", "zone_id")

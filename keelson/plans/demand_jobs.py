@@ -133,3 +133,9 @@ def run_totals(metrics: DataFrame) -> DataFrame:
 
 def repeat_stragglers(spark: SparkSession, tables_dir: str, fraction: float = 0.75, timeout_s: float = 2.0) -> DataFrame:
     return demand.repeat_stragglers(labelled_reports(spark, tables_dir, fraction, timeout_s))
+
+
+def zone_state(spark: SparkSession, tables_dir: str, fraction: float = 0.75, timeout_s: float = 2.0) -> DataFrame:
+    """Batch form of the per-zone state over the whole report log."""
+    labelled = labelled_reports(spark, tables_dir, fraction, timeout_s)
+    return demand.zone_state(labelled, demand.final_decisions(labelled))

@@ -35,3 +35,12 @@ def stream_dedup_reports(spark: SparkSession, tables_dir: str, state_dir: str |
     schema = spark.read.parquet(source).schema
     checkpoint, sink = _folders(spark, "first-reports", state_dir)
     return streams.first_reports_stream(spark, source, schema, checkpoint, sink)
+
+
+def stream_zone_state(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per-zone state (closed ticks, last decision, label counters) over the report stream."""
+    source = table_path(tables_dir, "zone_reports")
+    schema = spark.read.parquet(source).schema
+    root = state_dir or work_dir(spark, "zone-state")
+    return streams.zone_state_stream(spark, source, schema, os.path.join(root, "checkpoint"),
+                                     os.path.join(root, "staging"), os.path.join(root, "state"))

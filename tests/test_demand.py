@@ -22,3 +22,13 @@ def test_first_arrival_wins(spark):
         .withColumn("arrived_at", F.col("t").cast("timestamp_ntz"))
     out = demand.first_arrivals(df).collect()[0]
     assert (out["report_id"], out["decision"]) == (2, "NEED")
+
+
+def test_stream_state_equals_batch_state(spark, sf, tmp_path):
+    from keelson.plans import stream_jobs
+
+    stream = sorted(tuple(r) for r in stream_jobs.stream_zone_state(spark, sf, str(tmp_path)).collect())
+    batch = sorted(tuple(r) for r in demand_jobs.zone_state(spark, sf).collect())
+    assert stream == batch
+    again = sorted(tuple(r) for r in stream_jobs.stream_zone_state(spark, sf, str(tmp_path)).collect())
+    assert again == batch
