@@ -19,6 +19,8 @@ def duck_rows(sql: str, tables_dir: str):
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     return v
