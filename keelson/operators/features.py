@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import NUMERIC_TYPES, duration_minutes, hash_draw
 from keelson.functions.draws import at_or_below, copy_index, kth_smallest, kth_smallest_many
 from keelson.functions.joins import attach_row, bounded_broadcast
+from keelson.functions.ordering import global_rank
 
 PICKUP = "lpep_pickup_datetime"
 DROPOFF = "lpep_dropoff_datetime"
@@ -155,8 +156,8 @@ def one_hot_index(ref: DataFrame, cur: DataFrame, col: str, key: str, out_col: s
     width ``vocab_size + 1`` never depends on the current batch.
     """
     vocab = ref.where(F.col(col).isNotNull()).select(F.col(col).alias("_v")).distinct()
-    # The vocabulary holds one row per distinct category value.
-    vocab = vocab.withColumn("index", (F.row_number().over(Window.orderBy("_v")) - 1).cast("int"))
+    # Positions come from a distributed sort, so a large vocabulary is not ranked in one task.
+    vocab = global_rank(vocab, [F.col("_v").asc()], "_pos").select("_v", (F.col("_pos") - 1).cast("int").alias("index"))
     size = vocab.agg(F.count(F.lit(1)).cast("int").alias("vocab_size"))
     joined = cur.select(key, F.col(col).alias("_v")).join(bounded_broadcast(vocab), "_v", "left")
     out = attach_row(joined, size)

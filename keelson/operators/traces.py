@@ -179,50 +179,36 @@ def stream_utilisation(spans: DataFrame) -> DataFrame:
     ).orderBy(*keys)
 
 
-def busy_islands(x: DataFrame, keys: list[str]) -> DataFrame:
-    """Merged busy intervals ``(island_start, island_end, busy_before)`` per key.
-
-    ``busy_before`` is the busy time of all earlier islands, so the busy time
-    up to instant ``t`` inside or after an island is
-    ``busy_before + min(t, island_end) - island_start``.
-    """
-    marked = _with_prev_end(x, keys).withColumn(
-        "_new", F.col("_prev_end").isNull() | (F.col("ts_us") > F.col("_prev_end")))
-    starts = marked.where("_new").select(*keys, F.col("ts_us").alias("island_start"), "_prev_end")
-    w = Window.partitionBy(*keys).orderBy("island_start")
-    total_end = x.groupBy(*keys).agg(F.max("end_us").alias("_last_end"))
-    islands = starts.withColumn("island_end", F.lead("_prev_end").over(w)).join(total_end, keys)
-    islands = islands.withColumn("island_end", F.coalesce("island_end", "_last_end")).drop("_prev_end", "_last_end")
-    islands = islands.withColumn("_len", F.col("island_end") - F.col("island_start"))
-    return islands.withColumn("busy_before", F.coalesce(F.sum("_len").over(
-        w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_len")
-
-
 def interval_overlap(spans: DataFrame, comm_name: str = "nccl:all_reduce", compute_stream: str = "gpu:7",
                      compute_cat: str = "kernel") -> DataFrame:
     """Per communication span: its overlap with the union of compute kernels on the same rank.
 
-    The busy time of the compute union up to an instant is read with an as-of
-    lookup of the last island starting at or before it; the overlap of
-    ``[a, b)`` is ``busy(b) - busy(a)``.
+    Busy time of the compute union up to an instant ``t`` is
+    ``min(t, E(t)) - S - G(t)``, where ``S`` is the first compute start, ``E(t)``
+    the largest compute end among spans starting at or before ``t`` and
+    ``G(t)`` the total idle gap before those spans.  ``E`` and ``G`` are running
+    aggregates along the rank's timeline (split into time buckets), so the
+    overlap of ``[a, b)`` is ``busy(b) - busy(a)`` without pairing spans.
     """
     keys = ["run_id", "rank"]
     x = clean_spans(spans)
-    compute = x.where((F.col("stream") == compute_stream) & (F.col("cat") == compute_cat))
+    compute = _with_prev_end(x.where((F.col("stream") == compute_stream) & (F.col("cat") == compute_cat)), keys)
+    gap = F.when(F.col("ts_us") > F.col("_prev_end"), F.col("ts_us") - F.col("_prev_end")).otherwise(F.lit(0))
+    facts = compute.select(*keys, F.col("ts_us").alias("t"), F.lit(0).alias("_kind"), F.col("end_us").alias("_e"),
+                           gap.alias("_g"), F.lit(None).cast("bigint").alias("ts_us"), F.lit(None).cast("string").alias("_end"))
     comm = x.where(F.col("name") == comm_name).select(*keys, "ts_us", "dur_us", "end_us").distinct()
-    islands = busy_islands(compute, keys)
-    facts = islands.select(*keys, F.col("island_start").alias("t"), F.lit(0).alias("_kind"),
-                           F.lit(None).cast("bigint").alias("ts_us"), F.lit(None).cast("string").alias("_end"),
-                           F.struct("island_start", "island_end", "busy_before").alias("_fact"))
-    fact_type = "struct<island_start:bigint,island_end:bigint,busy_before:bigint>"
-    probes = comm.select(*keys, F.col("ts_us").alias("t"), F.lit(1).alias("_kind"), "ts_us", F.lit("a").alias("_end"),
-                         F.lit(None).cast(fact_type).alias("_fact")).unionByName(
-        comm.select(*keys, F.col("end_us").alias("t"), F.lit(1).alias("_kind"), "ts_us", F.lit("b").alias("_end"),
-                    F.lit(None).cast(fact_type).alias("_fact")))
-    line = carry_forward(facts.unionByName(probes), keys, ["t", "_kind"], "_fact", "_isl", bucket=_bucket("t"))
-    busy = F.coalesce(F.col("_isl.busy_before") + F.least(F.col("t"), F.col("_isl.island_end")) - F.col("_isl.island_start"),
-                      F.lit(0))
-    at = line.where(F.col("_kind") == 1).withColumn("_busy", busy)
+    probes = comm.select(*keys, F.col("ts_us").alias("t"), F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_e"),
+                         F.lit(None).cast("bigint").alias("_g"), "ts_us", F.lit("a").alias("_end")).unionByName(
+        comm.select(*keys, F.col("end_us").alias("t"), F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_e"),
+                    F.lit(None).cast("bigint").alias("_g"), "ts_us", F.lit("b").alias("_end")))
+    line = facts.unionByName(probes)
+    line = prefix_agg(line, keys, ["t", "_kind"], "_e", "_max_end", kind="max", bucket=_bucket("t"))
+    line = prefix_agg(line, keys, ["t", "_kind"], "_g", "_gaps", kind="sum", bucket=_bucket("t"))
+    first = compute.groupBy(*keys).agg(F.min("ts_us").alias("_first"))
+    at = line.where(F.col("_kind") == 1).join(first, keys, "left")
+    busy = F.when(F.col("_max_end").isNull(), F.lit(0)).otherwise(
+        F.least(F.col("t"), F.col("_max_end")) - F.col("_first") - F.coalesce(F.col("_gaps"), F.lit(0)))
+    at = at.withColumn("_busy", busy)
     pivot = at.groupBy(*keys, "ts_us").agg(
         F.max(F.when(F.col("_end") == "a", F.col("_busy"))).alias("_ba"),
         F.max(F.when(F.col("_end") == "b", F.col("_busy"))).alias("_bb"))
