@@ -320,6 +320,16 @@ HEADLINE_METRICS = ("schema_missing_cols", "missing_frac_max", "range_worst_bad_
                     "duration_neg_frac")
 
 
+def integrity_tables(df: DataFrame, lookup: DataFrame | None = None,
+                     expected: Mapping[str, str] = TRIP_SCHEMA) -> dict[str, DataFrame]:
+    """The detail table of every integrity check, by name (one row per column or check)."""
+    tables = {"schema": schema_check(df, expected), "missingness": missingness(df), "duplicates": duplicate_rows(df),
+              "range": range_check(df), "domain": domain_check(df), "duration": duration_check(df)}
+    if lookup is not None:
+        tables["unknown_keys"] = unknown_keys(df, lookup)
+    return tables
+
+
 def integrity_metrics(df: DataFrame, lookup: DataFrame | None = None, expected: Mapping[str, str] = TRIP_SCHEMA,
                       details: dict | None = None) -> DataFrame:
     """All integrity checks as ``(metric, value, headline)`` rows.
@@ -327,13 +337,21 @@ def integrity_metrics(df: DataFrame, lookup: DataFrame | None = None, expected:
     Each detail table is stored in ``details`` (when given) so callers can
     write them out.
     """
-    schema = schema_check(df, expected)
-    miss = missingness(df)
-    dup = duplicate_rows(df)
-    rng = range_check(df)
-    dom = domain_check(df)
-    dur = duration_check(df)
-    tables = {"schema": schema, "missingness": miss, "duplicates": dup, "range": rng, "domain": dom, "duration": dur}
+    tables = integrity_tables(df, lookup, expected)
+    if details is not None:
+        details.update(tables)
+    return summarize_integrity(tables)
+
+
+def summarize_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``(metric, value, headline)`` rows from the detail tables of ``integrity_tables``.
+
+    The detail tables are small (one row per column or check), so a job that
+    has already written them can summarise the written copies without
+    scanning the batch again.
+    """
+    schema, miss, dup = tables["schema"], tables["missingness"], tables["duplicates"]
+    rng, dom, dur = tables["range"], tables["domain"], tables["duration"]
     parts = [
         schema.agg(
             F.count_if(F.col("status") == "missing").cast("double").alias("schema_missing_cols"),
@@ -354,15 +372,11 @@ def integrity_metrics(df: DataFrame, lookup: DataFrame | None = None, expected:
             F.max(F.when(F.col("check") == "missing", F.col("bad_frac"))).alias("duration_nan_frac"),
         ),
     ]
-    if lookup is not None:
-        keys = unknown_keys(df, lookup)
-        tables["unknown_keys"] = keys
-        parts.append(keys.agg(*[
+    if "unknown_keys" in tables:
+        parts.append(tables["unknown_keys"].agg(*[
             F.max(F.when(F.col("column") == c, F.col("unknown_frac"))).alias(f"{c}_unknown_frac")
             for c in TRIP_KEY_COLUMNS
         ]))
-    if details is not None:
-        details.update(tables)
     long = None
     for p in parts:
         one = p.select(*[F.col(c).cast("double").alias(c) for c in p.columns]).unpivot([], p.columns, "metric", "value")

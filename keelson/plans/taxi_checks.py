@@ -86,14 +86,19 @@ def unknown_zone_keys(spark: SparkSession, tables_dir: str, current: str = CURRE
 
 def integrity_report(spark: SparkSession, tables_dir: str, current: str = CURRENT_MONTH,
                      out_dir: str | None = None) -> DataFrame:
-    """All integrity checks of one slice as a metric table; each detail table is written as JSON."""
-    details: dict[str, DataFrame] = {}
-    metrics = quality.integrity_metrics(month(spark, tables_dir, current), read_table(spark, tables_dir, "zones"),
-                                        details=details)
+    """All integrity checks of one slice as a metric table; each detail table is written as JSON.
+
+    The metrics are summarised from the written detail tables, so the slice
+    is scanned once per check (for the write) and not again for the summary.
+    """
+    tables = quality.integrity_tables(month(spark, tables_dir, current), read_table(spark, tables_dir, "zones"))
     target = out_dir or work_dir(spark, "integrity")
-    for name, table in details.items():
-        write_table(table.coalesce(1), os.path.join(target, name), "json")
-    return metrics
+    written = {}
+    for name, table in tables.items():
+        path = os.path.join(target, name)
+        write_table(table.coalesce(1), path, "json")
+        written[name] = spark.read.schema(table.schema).json(path)
+    return quality.summarize_integrity(written)
 
 
 def hard_gate(spark: SparkSession, tables_dir: str, current: str = CURRENT_MONTH, tolerance: float = 0.01) -> DataFrame:

@@ -1,5 +1,10 @@
+import os
+
+import pytest
+
 from keelson.operators import quality
 from keelson.plans import taxi_checks
+from keelson.sources.tables import read_table
 from tests.oracle import assert_same_rows, duck_rows
 
 APRIL = "right(regexp_replace(source_file, '\\.parquet$', ''), 2) = '04'"
@@ -46,3 +51,19 @@ def test_hard_gate_reasons_sorted(spark):
     out = quality.hard_gate(df, "04").collect()[0]
     assert out["reject"] and out["reasons"] == sorted(out["reasons"])
     assert {"invalid_datetimes", "missing_columns", "missing_target"} <= set(out["reasons"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_integrity_report_summarises_its_written_tables_like_a_direct_run(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    got = {r["metric"]: (r["value"], r["headline"]) for r in taxi_checks.integrity_report(spark, tables).collect()}
+    direct = quality.integrity_metrics(taxi_checks.month(spark, tables, taxi_checks.CURRENT_MONTH),
+                                       read_table(spark, tables, "zones"))
+    want = {r["metric"]: (r["value"], r["headline"]) for r in direct.collect()}
+    assert got.keys() == want.keys()
+    for metric, (value, headline) in want.items():
+        assert got[metric][1] == headline
+        if value is None or value != value:
+            assert got[metric][0] is None or got[metric][0] != got[metric][0], metric
+        else:
+            assert got[metric][0] == pytest.approx(value, rel=1e-12, abs=1e-15), metric
