@@ -84,3 +84,21 @@ def test_staged_margins_end_at_model_margin_and_auc_is_exact(spark, sf):
     neg = [r["m"] for r in rows if r["y"] != 1]
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     assert auc == pytest.approx(wins / (len(pos) * len(neg)))
+
+
+def test_grouped_auc_matches_pair_counts_per_group(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for g in range(3):
+        for _ in range(40 + 15 * g):
+            # Scores on a coarse grid so that many ties occur.
+            rows.append((g, int(rng.random() < 0.4), float(rng.integers(0, 6))))
+    rows += [(3, 1, 0.5), (3, 1, 0.7)]  # a group without negatives has no area
+    df = spark.createDataFrame(rows, "g int, y int, s double")
+    got = {r["g"]: r["auc"] for r in models.grouped_auc(df, ["g"], "y", "s").collect()}
+    for g in range(3):
+        pos = [s for gg, y, s in rows if gg == g and y == 1]
+        neg = [s for gg, y, s in rows if gg == g and y != 1]
+        wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+        assert got[g] == pytest.approx(wins / (len(pos) * len(neg)))
+    assert got[3] is None
