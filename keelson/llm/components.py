@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, stage: Stage, name: str = "components
         turn += 1
         lowest = current.groupBy("hi").agg(F.min("lo").alias("low"))
         moved = (current.join(lowest.withColumnRenamed("hi", "lo"), "lo", "left")
-                 .select("hi", F.coalesce("low", "lo").alias("lo")).distinct())
+                 .select("hi", F.coalesce("low", "lo").alias("lo")))
         lowest = moved.groupBy("hi").agg(F.min("lo").alias("low"))
         gathered = (moved.join(lowest, "hi").where(F.col("lo") != F.col("low"))
                     .select(F.col("lo").alias("hi"), F.col("low").alias("lo")))

@@ -12,15 +12,15 @@ The boundary between small and large is the size with the lowest estimated
 cost, counted in listed pairs and compared list entries.
 
 Three steps keep hot groups linear.  Equal sets are one node from the start.
-In every list, all members are first compared with the most central one only,
-and the links found join them into components.  Only members of different
-components are then compared with each other, under bounds on size, position
-and shared shingles that no similar pair can break.  So no link between
-different components is lost, and no group of copies is multiplied out.
+In every list, all members are first compared with the most central one only.
+Members linked with the same centre are connected, so only the others are then
+compared with each other, under bounds on size, position and shared shingles
+that no similar pair can break.  So no link between different components is
+lost, and no group of copies is multiplied out.
 
 Frequencies need not be counted for the whole corpus.  Every set first sends a
-sketch of its 32 smallest shingle hashes; documents whose rarer sketch entries
-meet nobody else's cannot be similar to any document (for sets above 32
+sketch of its 32 smallest shingle hashes; documents with too many entries
+that no other sketch has cannot be similar to any document (for sets above 32
 shingles: with a chance of less than one in ten million for a pair right at
 the threshold) and take no further part.
 """
@@ -94,16 +94,12 @@ def _by_rarity(tokens: DataFrame) -> DataFrame:
 
 
 def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
-    """Nodes whose rarer sketch entries meet those of another node."""
+    """Nodes that have enough of their sketch in common with others to be similar to one of them."""
     entries = sketches.where("n > 0").select("node", "n", F.explode("sketch").alias("token")).distinct()
     n, size = F.col("n"), F.least(F.col("n"), F.lit(SKETCH))
     need = F.when(n <= SKETCH, _ceil_div(n * percent, 100)).otherwise(max(1, SKETCH_NEED * percent // 75))
     alone = size - F.size("ordered")
-    rare = _by_rarity(entries).select("node", F.explode(F.slice(
-        "ordered", F.lit(1), F.greatest(size - need + 1 - alone, F.lit(0)).cast("int"))).alias("entry"))
-    rare = rare.select("node", F.col("entry.token").alias("token"))
-    met = rare.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("token")
-    return rare.join(met, "token").select("node").distinct()
+    return _by_rarity(entries).where(alone <= size - need).select("node")
 
 
 def _boundary(prefixes: DataFrame, entries: DataFrame, percent: int) -> int:
@@ -147,7 +143,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = lambda x: sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("tokens").alias(f"t_{x}"))
     common = F.size(F.array_intersect("t_a", "t_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent).select("a", "b"))
+            .where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent).select(*pairs.columns))
 
 
 def _pairs_with_centre(places: DataFrame, percent: int) -> DataFrame:
@@ -159,12 +155,20 @@ def _pairs_with_centre(places: DataFrame, percent: int) -> DataFrame:
     need = _pair_need(F.col("n"), F.col("c.n"), percent)
     return (places.join(centre, ["paired", "key"]).where(F.col("node") != F.col("c.node"))
             .where(F.least("shared", "c.shared") >= need)
-            .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
+            .select(F.col("node").alias("a"), F.col("c.node").alias("b"), F.col("c.share").alias("share")).distinct())
 
 
-def _pairs_across(places: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Members of one list that are in different components and could still be similar."""
-    labelled = places.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _pairs_across(places: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Members of one list that could be similar and are not known to be connected.
+
+    Two members are known to be connected if the most central node that each is
+    linked with, or is itself, is the same.
+    """
+    centres = links.groupBy("a").agg(F.max(F.struct("share", "b")).alias("best"))
+    centres = centres.select(F.col("a").alias("node"), "best")
+    own = F.struct((F.col("shared") / F.col("n")).alias("share"), F.col("node").alias("b"))
+    labelled = places.join(centres, "node", "left").withColumn(
+        "component", F.greatest(F.coalesce("best", own), own)["b"]).drop("best")
     mixed = labelled.groupBy("paired", "key").agg(
         F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("paired", "key")
     labelled = labelled.join(mixed, ["paired", "key"])
@@ -206,14 +210,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # One row's text stands for all rows with its set.
     chosen = rows.join(candidates, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct()
     sets = texts.join(chosen, "id").mapInArrow(_set_batches(width), "node bigint, n bigint, tokens array<bigint>")
-    sets = stage.write(sets, "sets").dropDuplicates(["node"])
+    sets = stage.write(sets.dropDuplicates(["node"]), "sets")
 
     places = stage.write(_meeting_places(sets, stage, percent), "places")
     links = stage.write(_similar(_pairs_with_centre(places, percent), sets, percent), "links")
-    components = connected_components(links, stage, "first")
-    more = stage.write(_similar(_pairs_across(places, components, percent), sets, percent), "more-links")
-    if more.limit(1).count():
-        components = connected_components(links.unionByName(more), stage, "all")
+    more = _similar(_pairs_across(places, links, percent), sets, percent)
+    components = connected_components(links.select("a", "b").unionByName(more), stage)
 
     labelled = rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
