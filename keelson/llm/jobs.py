@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keelson.llm.mixing import mix_sources
 from keelson.llm.ngram_join import similar_documents
+from keelson.llm.quality_model import fit_quality, score_quality
+from keelson.llm.quality_rules import filter_by_group
+from keelson.llm.staging import Stage
+from keelson.llm.token_files import default_tokenizer, read_token_files, write_token_files
+from keelson.llm.toxicity import SeverityModel, fit_severity, score_severity
 from keelson.sources.tables import table_path
 
 
@@ -15,3 +22,53 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ngram_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-duplicate documents: 75% or more of their word 5-grams in common."""
     return similar_documents(documents(spark, tables_dir))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a mix by source weights 5, 2, 1 takes each document."""
+    return mix_sources(documents(spark, tables_dir))
+
+
+def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "labels"))
+
+
+def severity_model(spark: SparkSession, tables_dir: str) -> SeverityModel:
+    """The model of toxic severity, fitted on the labelled documents; label 1 is grade 1."""
+    graded = documents(spark, tables_dir).select("doc_id", "text").join(
+        labels(spark, tables_dir).select("doc_id", F.col("toxic").alias("grade")), "doc_id")
+    return fit_severity(graded)
+
+
+def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity of toxic language per document; from 0.5 a document counts as toxic."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    scored = score_severity(docs, severity_model(spark, tables_dir))
+    return scored.select("doc_id", "severity", (F.col("severity") >= 0.5).alias("toxic"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from labels outside the held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    known = labels(spark, tables_dir).where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = score_quality(docs, fit_quality(docs.join(known, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as token files and list what they hold per document."""
+    return written_tokens(documents(spark, tables_dir))
+
+
+def written_tokens(docs: DataFrame) -> DataFrame:
+    """Place, length and checksum of every document's ids, as read back from newly written token files."""
+    path = Stage(docs.sparkSession, "tokens").path("corpus")
+    write_token_files(docs, path, default_tokenizer())
+    return read_token_files(docs.sparkSession, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per document and whether the rules of its language and source keep it."""
+    return filter_by_group(documents(spark, tables_dir))
