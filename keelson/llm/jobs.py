@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.line_dedup import repeated_lines
 from keelson.llm.mixing import mix_sources
 from keelson.llm.ngram_join import similar_documents
 from keelson.llm.quality_model import fit_quality, score_quality
@@ -72,3 +73,8 @@ def written_tokens(docs: DataFrame) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per document and whether the rules of its language and source keep it."""
     return filter_by_group(documents(spark, tables_dir))
+
+
+def repeated_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the corpus that repeat an earlier line exactly or nearly."""
+    return repeated_lines(documents(spark, tables_dir))
