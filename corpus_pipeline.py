@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.llm import jobs
 from keelson.llm.staging import Stage
 
-STAGES = []
+STAGES = [
+    ("toxicity", jobs.without_toxic),
+    ("near-duplicates", jobs.one_of_each_group),
+    ("benchmark", jobs.without_benchmark),
+    ("mixing", jobs.mixed_sources),
+    ("tokens", jobs.corpus_tokens),
+]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.contamination import contaminated_documents
+from keelson.llm.html_text import extract_text
 from keelson.llm.line_dedup import repeated_lines
 from keelson.llm.mixing import mix_sources
 from keelson.llm.ngram_join import similar_documents
@@ -78,3 +80,48 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the corpus that repeat an earlier line exactly or nearly."""
     return repeated_lines(documents(spark, tables_dir))
+
+
+def benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold items of the benchmark, copied or paraphrased."""
+    return contaminated_documents(documents(spark, tables_dir), benchmark(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of every web page."""
+    return extract_text(spark.read.parquet(table_path(tables_dir, "pages")))
+
+
+# Stages of the corpus pipeline: each takes the documents that the one before kept.
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents whose expected severity is 0.5 or more."""
+    return score_severity(docs, severity_model(spark, tables_dir), out="_severity").where("_severity < 0.5").drop("_severity")
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the first document of every group of near-duplicates."""
+    repeats = similar_documents(docs).where("component_id < doc_id").select("doc_id")
+    return docs.join(repeats, "doc_id", "left_anti")
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark."""
+    leaks = contaminated_documents(docs, benchmark(spark, tables_dir)).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti")
+
+
+def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Repeat every document as often as the mix takes it."""
+    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return docs.join(copies, "doc_id").select(*docs.columns)
+
+
+def corpus_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Write the documents as token files and list what they hold."""
+    return written_tokens(docs)
