@@ -26,7 +26,7 @@ from keelson.llm.words import text_chunks, word_hashes
 
 BLOCK = 16  # a passage is two neighbouring blocks
 BUCKETS = 1 << 15
-DIMENSIONS = 48
+DIMENSIONS = 24
 ITEMS_AT_ONCE = 4_096
 ANSWER_WORDS = 5
 PUNCTUATION = ".,;:!?\"'()"
@@ -180,6 +180,11 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return row.bit_count()
 
 
+def _whole(joined: np.ndarray) -> np.ndarray:
+    """Passages that are not just the end of the one before."""
+    return np.flatnonzero(joined | np.concatenate(([True], ~joined[:-1])))
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / (np.linalg.norm(x, axis=1, keepdims=True) + 1e-9)
 
@@ -190,18 +195,21 @@ def _search(space: np.ndarray, items: list[tuple[int, np.ndarray]], cosine: floa
         offsets = np.concatenate(([0], np.cumsum([len(w) for _, w in items]))).astype(np.int64)
         first, joined = _blocks(offsets)
         flat = np.concatenate([w for _, w in items])
-        queries = _unit(_passages(np.add.reduceat(space[flat % BUCKETS], first, axis=0), joined))
-        marks = _widen(_bitmaps(flat, first), joined, 1, 0)
+        use = _whole(joined)
+        queries = _unit(_passages(np.add.reduceat(space[flat % BUCKETS], first, axis=0), joined)[use]).T.copy()
+        marks = _widen(_bitmaps(flat, first), joined, 1, 0)[use]
         needed = reworded * np.bitwise_count(marks).sum(axis=1)
-        owner = np.searchsorted(offsets, first, side="right") - 1
+        owner = np.searchsorted(offsets, first[use], side="right") - 1
         sets = [frozenset(w.tolist()) for _, w in items]
         for batch, offsets, words in _slices(batches):
             ids, found = batch.column("id").to_pylist(), {}
             first, joined = _blocks(offsets)
-            row = np.searchsorted(offsets, first, side="right") - 1
-            near = _unit(_passages(np.add.reduceat(space[words % BUCKETS], first, axis=0), joined)) @ queries.T
+            use = _whole(joined)
+            near = _unit(_passages(np.add.reduceat(space[words % BUCKETS], first, axis=0), joined)[use]) @ queries
             passages, hits = np.nonzero(near >= cosine)
-            around = _widen(_bitmaps(words, first), joined, 2, 1)
+            around = _widen(_bitmaps(words, first), joined, 2, 1)[use]
+            first = first[use]
+            row = np.searchsorted(offsets, first, side="right") - 1
             shared = sum(np.bitwise_count(around[passages, k] & marks[hits, k]).astype(np.int16) for k in range(4))
             likely = shared >= needed[hits]
             tested = set()
@@ -230,7 +238,7 @@ def _search(space: np.ndarray, items: list[tuple[int, np.ndarray]], cosine: floa
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           cosine: float = 0.45, copied: float = 0.75, reworded: float = 0.6) -> DataFrame:
+                           cosine: float = 0.5, copied: float = 0.75, reworded: float = 0.6) -> DataFrame:
     """Documents that hold benchmark items (``item_id, text``): ``id_col, item_id, share`` found.
 
     One row per document and item.  Case and punctuation do not count.  Documents

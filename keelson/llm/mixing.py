@@ -20,7 +20,7 @@ from keelson.llm.staging import Stage
 from keelson.llm.words import WORD_PATTERN
 
 # Ranks are cut into this many ranges, so that only one range per source has to be sorted.
-RANGES = 1 << 16
+RANGES = 1 << 12
 
 
 def _fill(df: DataFrame, total: Column, weight: Column, limit: Column, within: Sequence[str], out: str) -> DataFrame:

@@ -16,8 +16,10 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -113,38 +115,44 @@ class Encoder:
     has blanks on both sides, or a blank before it at the end, are encoded whole.
     """
 
-    _KEEP = 400_000
+    _KEEP = 1_000_000
     _UNSURE = re.compile(r"\s (?:\s|\Z)")
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kind: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.tokenizer, self.code = Tokenizer.from_file(path), {"<u2": "H", "<u4": "I"}[kind]
+        self.known: dict[str, bytes] = {}
 
-    def _plain(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int64) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        return [struct.pack(f"<{len(e)}{self.code}", *e.ids)
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> bytes:
+        """The ids, packed as little-endian integers of the given kind."""
         if self._UNSURE.search(text):
             return self._plain([text])[0]
-        parts = text.split(" ")
-        parts = [parts[0], *[" " + p for p in parts[1:]]]
-        if new := [p for p in set(parts) if p not in self.known]:
+        parts = re.split("(?= )", text) if "\0" in text else text.replace(" ", "\0 ").split("\0")
+        if new := [*set(parts).difference(self.known)]:
             if len(self.known) + len(new) > self._KEEP:
-                self.known, new = {}, list(set(parts))
+                self.known, new = {}, [*set(parts)]
             self.known.update(zip(new, self._plain(new)))
-        return np.concatenate([self.known[p] for p in parts])
+        return b"".join(map(self.known.__getitem__, parts))
+
+
+@lru_cache(1)
+def _encoder(path: str, kind: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return Encoder(path, kind)
 
 
 def _tokenize(path: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(path), np.array([end_id])
+        encoder, end, width = _encoder(path, kind), np.array([end_id], kind).tobytes(), np.dtype(kind).itemsize
         for batch in text_chunks(batches):
-            ids = [np.concatenate((encoder.encode(t or ""), end)).astype(kind) for t in batch.column("text").to_pylist()]
+            ids = [encoder.encode(t or "") + end for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
-                 pa.array([x.tobytes() for x in ids], pa.binary())], ["doc_id", "n", "ids"])
+                [batch.column("doc_id"), pa.array([len(x) // width for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n", "ids"])
     return run
 
 
