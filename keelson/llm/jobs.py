@@ -10,6 +10,7 @@ from keelson.llm.html_text import extract_text
 from keelson.llm.line_dedup import repeated_lines
 from keelson.llm.mixing import mix_sources
 from keelson.llm.ngram_join import similar_documents
+from keelson.llm.passages import repeated_passages
 from keelson.llm.quality_model import fit_quality, score_quality
 from keelson.llm.quality_rules import filter_by_group
 from keelson.llm.staging import Stage
@@ -125,3 +126,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def corpus_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write the documents as token files and list what they hold."""
     return written_tokens(docs)
+
+
+def corpus_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat across documents."""
+    return repeated_passages(documents(spark, tables_dir))
