@@ -103,6 +103,8 @@ def share(num: Column, den: Column, empty: float | None = 0.0) -> Column:
 
 def canonical_text(c: Column, dtype: T.DataType) -> Column:
     """Text form of a value that compares by value: whole numbers without a fraction."""
+    if isinstance(dtype, INTEGRAL_TYPES):  # a double would merge neighbours above 2**53
+        return c.cast("string")
     if isinstance(dtype, NUMERIC_TYPES):
         d = c.cast("double") + F.lit(0.0)
         whole = (d == F.floor(d)) & (F.abs(d) < F.lit(1e15))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.functions.columns import NUMERIC_TYPES, file_slice, type_name
+from keelson.functions.columns import NUMERIC_TYPES, file_slice, safe_div, type_name
 from keelson.functions.joins import attach_row, bounded_broadcast
 
 DESCRIBE_PROBS = (0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
@@ -188,14 +188,14 @@ def distribution_compare(sides: DataFrame, side_col: str, columns: Sequence[str]
         [side_col], list(columns), "feature", "value")
     finite = F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != F.lit(float("inf")))
     v = F.col("value")
-    stats = long.where(finite).groupBy(side_col, "feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(v <= 0).alias("_nonpos"),
-        F.percentile(F.when(v > 0, v), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+    stats = long.groupBy(side_col, "feature").agg(
+        F.count_if(finite).alias("n"),
+        F.count_if(finite & (v <= 0)).alias("_nonpos"),
+        F.percentile(F.when(finite & (v > 0), v), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
     )
     return stats.select(
         F.col(side_col).alias("side"), "feature", F.col("n").cast("bigint").alias("n"),
-        (F.col("_nonpos") / F.col("n")).alias("nonpos_share"),
+        safe_div(F.col("_nonpos"), F.col("n")).alias("nonpos_share"),
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
     ).orderBy("side", "feature")
 
@@ -273,7 +273,8 @@ def dataset_fingerprint(df: DataFrame, by: str, name_prefix: str, source_col: st
     """
     cols = [c for c in df.columns if c != by]
     schema = [f"{f.name}:{type_name(f.dataType)}" for f in df.schema.fields if f.name != by]
-    h = F.md5(F.to_json(F.struct(*[F.col(c) for c in cols])))
+    full = {k: "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" for k in ("timestampFormat", "timestampNTZFormat")}  # to the microsecond
+    h = F.md5(F.to_json(F.struct(*[F.col(c) for c in cols]), full))
     hi = F.conv(F.substring(h, 1, 16), 16, 10).cast("decimal(38,0)")
     lo = F.conv(F.substring(h, 17, 16), 16, 10).cast("decimal(38,0)")
     mod = F.lit(str(2 ** 64)).cast("decimal(38,0)")

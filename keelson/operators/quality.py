@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.functions.columns import NUMERIC_TYPES, canonical_text, duration_minutes, share, type_family, type_name
+from keelson.functions.columns import INTEGRAL_TYPES, NUMERIC_TYPES, canonical_text, duration_minutes, share, type_family, type_name
 from keelson.functions.joins import attach_row, bounded_broadcast
 
 # Expected trip schema: column name -> Spark type name.
@@ -297,7 +297,8 @@ def unknown_keys(df: DataFrame, lookup: DataFrame, columns: Sequence[str] = TRIP
     row per distinct key instead of one per fact row.
     """
     cols = [c for c in columns if c in df.columns]
-    long = df.select(*[F.col(c).cast("double").cast("bigint").alias(c) for c in cols]).unpivot(
+    whole = lambda c: F.col(c) if isinstance(df.schema[c].dataType, INTEGRAL_TYPES) else F.col(c).cast("double")
+    long = df.select(*[whole(c).cast("bigint").alias(c) for c in cols]).unpivot(
         [], cols, "column", "key").where(F.col("key").isNotNull())
     per_key = long.groupBy("column", "key").agg(F.count(F.lit(1)).alias("rows"))
     known = bounded_broadcast(lookup.select(F.col(lookup_key).cast("bigint").alias("key")).distinct()

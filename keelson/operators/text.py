@@ -27,7 +27,8 @@ def ranked_word_counts(docs: DataFrame) -> DataFrame:
     """
     counts = word_counts(docs).select(
         "word", F.col("count").cast("bigint").alias("count"), reducer_bucket("word").alias("bucket"))
-    return global_rank(counts, [F.col("count").desc(), F.col("word").asc()])
+    ranked = global_rank(counts, [F.col("count").desc(), F.col("word").asc()])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_words(counts: DataFrame, k: int = 12) -> DataFrame:

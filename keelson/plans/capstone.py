@@ -19,7 +19,7 @@ from keelson.operators import drift, evaluation, experiments, features, models,
 from keelson.plans.model_jobs import EXPERIMENT, MODEL_NAME, _paired, current_model, train_model
 from keelson.plans.taxi_checks import PSI_COLUMNS, UNSEEN_COLUMNS, month, trips
 from keelson.plans.tracking import RunStore
-from keelson.session import work_dir
+from keelson.session import path_exists, work_dir
 from keelson.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ DEGRADATION_ALERT = 0.10
 
 
 def _done(spark: SparkSession, state: str) -> set[str]:
-    if not os.path.exists(state) and "://" not in state:
+    if not path_exists(spark, state):
         return set()
     return {r["batch"] for r in spark.read.schema(CYCLE_SCHEMA).parquet(state).select("batch").distinct().collect()}
 

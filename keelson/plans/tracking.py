@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from keelson.session import work_dir
+from keelson.session import path_exists, work_dir
 
 RUNS_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("experiment_id", T.StringType()),
@@ -54,7 +54,7 @@ class RunStore:
         return run_id
 
     def runs(self) -> DataFrame:
-        if not os.path.exists(self._path("runs")) and "://" not in self.root:
+        if not path_exists(self.spark, self._path("runs")):
             return self.spark.createDataFrame([], RUNS_SCHEMA)
         return self.spark.read.schema(RUNS_SCHEMA).parquet(self._path("runs"))
 
