@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.functions.columns import file_slice
-from keelson.operators import drift, evaluation, experiments, features, models, quality, splits
-from keelson.plans.model_jobs import EXPERIMENT, MODEL_NAME, _paired, current_model, train_model
+from keelson.operators import drift, experiments, features, models, quality, splits
+from keelson.plans.model_jobs import EXPERIMENT, MODEL_NAME, decide_promotion, train_model
 from keelson.plans.taxi_checks import PSI_COLUMNS, UNSEEN_COLUMNS, month, trips
 from keelson.plans.tracking import RunStore
 from keelson.session import path_exists, work_dir
@@ -55,14 +55,12 @@ def run_batch(spark: SparkSession, tables_dir: str, store: RunStore, batch: str,
     spikes = quality.missingness_spike(ref, cur).where("warn").count()
     unseen = quality.unseen_categories(ref, cur, UNSEEN_COLUMNS).select("column").distinct().count()
     summary = drift.drift_summary(drift.drift_report(ref, cur, PSI_COLUMNS, [])).collect()[0]
-    champion = current_model(spark, tables_dir, store, reference)
+    known = store.champion(MODEL_NAME)
+    champion = models.load_model(spark, known["model_uri"])
     frame, _ = features.tip_model_frame(cur)
     scored = models.predict(champion, frame)
     rmse = scored.agg(models.rmse_of(scored)).collect()[0][0]
-    runs = store.runs()
-    base = experiments.latest_model(runs).join(
-        runs.select("run_id", F.col("metrics").getItem("root_mean_squared_error").alias("b")), "run_id").collect()
-    base_rmse = base[0]["b"] if base else None
+    base_rmse = known["baseline_rmse"]
     degradation = (rmse - base_rmse) / base_rmse if rmse is not None and base_rmse else None
     store.record_run(EXPERIMENT, "monitor", {"batch": batch},
                      {"rmse": rmse, "psi_max": summary["psi_max"], "rmse_increase_pct_vs_baseline": degradation})
@@ -72,30 +70,22 @@ def run_batch(spark: SparkSession, tables_dir: str, store: RunStore, batch: str,
         return (batch, "accepted", [], spikes + unseen, summary["psi_max"], rmse, degradation, False, "keep", [], version)
     rows = splits.training_window(trips(spark, tables_dir), batch, window).drop("slice")
     cand_uri, _ = train_model(spark, rows, store, step="retrain", holdout=False)
-    candidate = models.load_model(spark, cand_uri)
-
-    def preds(label: str) -> DataFrame:
-        fr, _ = features.tip_model_frame(month(spark, tables_dir, label))
-        return _paired(champion, candidate, fr).withColumnRenamed("base", "champion").withColumnRenamed(
-            "new", "candidate")
-
-    null_labels = cur.where(F.col("payment_type") == 1).agg(F.count_if(F.col("tip_amount").isNull()).alias("_null_labels"))
-    decision = evaluation.promotion_decision(preds(batch), preds(reference), quality.hard_gate(cur, batch),
-                                             null_labels, batch, version, True).collect()[0]
-    new_version = version
-    if decision["decision"] == "promote":
-        new_version = (version or 0) + 1
-        now = spark.sql("select localtimestamp() as t").collect()[0]["t"]
-        aliases = [(MODEL_NAME, "champion", new_version, now, batch)]
-        if version is not None:
-            aliases.append((MODEL_NAME, "rollback", version, now, batch))
-        store.append_aliases(aliases)
-        store.record_run(EXPERIMENT, "train", {"batch": batch, "promoted_from": cand_uri},
-                         {"root_mean_squared_error": decision["rmse_candidate"]}, {"model_uri": cand_uri}, True)
+    decision = decide_promotion(spark, tables_dir, store, cand_uri, champion, version, batch, reference)
+    new_version = store.champion(MODEL_NAME)["version"]
     return (batch, "accepted", [], spikes + unseen, summary["psi_max"], rmse, degradation, True,
             decision["decision"], list(decision["reasons"]), new_version)
 
 
+def first_champion(spark: SparkSession, tables_dir: str, store: RunStore, reference: str) -> int:
+    """Train the first champion on the reference month; its version follows those of the alias log."""
+    uri, errors = train_model(spark, month(spark, tables_dir, reference), store)
+    log_df = read_table(spark, tables_dir, "alias_log")
+    replaced = experiments.current_version(log_df, MODEL_NAME, "champion").first()["version"]
+    version = store.register_version(MODEL_NAME, uri, errors.first()["rmse"], replaced or 0)
+    store.make_champion(MODEL_NAME, version, replaced, "bootstrap")
+    return version
+
+
 def capstone_batch_cycle(spark: SparkSession, tables_dir: str, reference: str = "01", batches: tuple[str, ...] | None = None,
                          window: int = 2, state_dir: str | None = None) -> DataFrame:
     """Run every new monthly batch through the cycle in order; resume from the state table."""
@@ -105,12 +95,9 @@ def capstone_batch_cycle(spark: SparkSession, tables_dir: str, reference: str =
     if batches is None:
         labels = sorted(r["s"] for r in trips(spark, tables_dir).select(file_slice("source_file").alias("s")).distinct().collect())
         batches = tuple(s for s in labels if s > reference)
-    log_df = read_table(spark, tables_dir, "alias_log")
-    version = experiments.current_version(log_df, MODEL_NAME, "champion").collect()[0]["version"]
+    champion = store.champion(MODEL_NAME)
+    version = first_champion(spark, tables_dir, store, reference) if champion is None else champion["version"]
     done = _done(spark, state)
-    if done:
-        last = spark.read.schema(CYCLE_SCHEMA).parquet(state).orderBy(F.col("batch").desc()).limit(1).collect()[0]
-        version = last["champion_version"]
     for batch in batches:
         if batch in done:
             continue

@@ -7,7 +7,7 @@ import logging
 import os
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import file_slice, hash_draw, numeric_columns
@@ -44,10 +44,9 @@ def train_model(spark: SparkSession, rows: DataFrame, store: RunStore, step: str
     if valid is not None:
         scored = models.predict(saved, valid)
         metrics = evaluation.regression_metrics(scored)
-        result = metrics.select(F.lit(None).cast("bigint").alias("n_train"), F.col("n").alias("n_valid"),
-                                "rmse", "mae", "r2")
-        result = result.withColumn("n_train", F.lit(train.count()).cast("bigint"))
-        m = result.collect()[0]
+        m = metrics.first()
+        result = spark.createDataFrame([(train.count(), m["n"], m["rmse"], m["mae"], m["r2"])],
+                                       "n_train bigint, n_valid bigint, rmse double, mae double, r2 double")
         run_metrics = {"root_mean_squared_error": m["rmse"], "r2_score": m["r2"], "mean_absolute_error": m["mae"]}
     else:
         result, run_metrics = None, {}
@@ -55,7 +54,7 @@ def train_model(spark: SparkSession, rows: DataFrame, store: RunStore, step: str
                                                  "features": ",".join(feats)}, run_metrics, {"model_uri": uri},
                               has_model=True)
     _lineage(store, run_id, rows)
-    return uri, (result.select("n_train", "n_valid", "rmse", "mae", "r2") if result is not None else None)
+    return uri, result
 
 
 def train_tip_model(spark: SparkSession, tables_dir: str, slice_label: str = REFERENCE_MONTH, seed: int = 0,
@@ -63,7 +62,7 @@ def train_tip_model(spark: SparkSession, tables_dir: str, slice_label: str = REF
     """Holdout error of the tip tree trained on one month of card trips."""
     store = RunStore(spark, tracking_dir)
     _, result = train_model(spark, month(spark, tables_dir, slice_label), store, seed=seed)
-    return spark.createDataFrame(result.collect(), result.schema)
+    return result
 
 
 def current_model(spark: SparkSession, tables_dir: str, store: RunStore, reference: str = REFERENCE_MONTH) -> models.SavedModel:
@@ -98,7 +97,7 @@ def retrain_tip_model(spark: SparkSession, tables_dir: str, train_slices: tuple[
     new_uri, _ = train_model(spark, rows, store, step="retrain", holdout=False)
     new = models.load_model(spark, new_uri)
     frame, _ = features.tip_model_frame(month(spark, tables_dir, eval_slice))
-    both = _paired(base, new, frame)
+    both = models.predict_both(base, new, frame, ("base", "new"))
     out = evaluation.compare_models(both, "label", "base", "new")
     m = out.collect()[0]
     run_id = store.record_run(EXPERIMENT, "retrain", {}, {"rmse_new": m["rmse_new"], "rmse_base": m["rmse_base"]},
@@ -107,51 +106,51 @@ def retrain_tip_model(spark: SparkSession, tables_dir: str, train_slices: tuple[
     return spark.createDataFrame([m], out.schema)
 
 
-def _paired(base: models.SavedModel, new: models.SavedModel, frame: DataFrame) -> DataFrame:
-    """Both models' predictions on the same rows, each aligned to its own saved feature order.
+def decide_promotion(spark: SparkSession, tables_dir: str, store: RunStore, candidate_uri: str,
+                     champion: models.SavedModel | None, champion_version: int | None, batch: str, reference: str) -> Row:
+    """Register a candidate as the next version, compare it with the champion, record the decision and move the alias.
 
-    Rows sharing a trip id are identical copies with identical predictions, so
-    the second model's scores are joined back once per trip id.
+    The candidate's error on the batch is its baseline.  Without a champion the candidate takes its place.
     """
-    a = models.predict(base, frame, ["trip_id", "label"]).withColumnRenamed("prediction", "base")
-    b = models.predict(new, frame, ["trip_id"]).withColumnRenamed("prediction", "new").dropDuplicates(["trip_id"])
-    return a.join(b, "trip_id")
+    candidate = models.load_model(spark, candidate_uri)
+
+    def predictions(label: str) -> DataFrame:
+        frame, _ = features.tip_model_frame(month(spark, tables_dir, label))
+        if champion is None:
+            return models.predict(candidate, frame).select(
+                "label", F.lit(None).cast("double").alias("champion"), F.col("prediction").alias("candidate"))
+        return models.predict_both(champion, candidate, frame, ("champion", "candidate"))
+
+    rows = month(spark, tables_dir, batch)
+    null_labels = rows.where(F.col("payment_type") == 1).agg(F.count_if(F.col("tip_amount").isNull()).alias("_null_labels"))
+    decision = evaluation.promotion_decision(predictions(batch), predictions(reference), quality.hard_gate(rows, batch),
+                                             null_labels, batch, champion_version, champion is not None).first()
+    version = store.register_version(MODEL_NAME, candidate_uri, decision["rmse_candidate"], champion_version or 0)
+    run_id = store.record_run(EXPERIMENT, "promote", {"batch": batch, "version": version}, {},
+                              {"decision": decision["decision"], "reasons": ",".join(decision["reasons"])})
+    if decision["decision"] != "reject":
+        store.make_champion(MODEL_NAME, version, champion_version, run_id)
+    return decision
 
 
 def promote_tip_model(spark: SparkSession, tables_dir: str, batch: str = CURRENT_MONTH,
                       reference: str = REFERENCE_MONTH, tracking_dir: str | None = None) -> DataFrame:
-    """Decide whether a retrained candidate replaces the champion; record the decision and alias moves."""
+    """Decide whether a retrained candidate replaces the champion; record the decision and alias moves.
+
+    The champion is the one of the tracking folder.  Where that has none but the alias log
+    names a version, the latest trained model stands for it; without either there is no champion.
+    """
     store = RunStore(spark, tracking_dir)
-    champion = current_model(spark, tables_dir, store, reference)
-    cand_rows = month(spark, tables_dir, reference).unionByName(month(spark, tables_dir, batch), allowMissingColumns=True)
-    cand_uri, _ = train_model(spark, cand_rows, store, step="retrain", holdout=False)
-    candidate = models.load_model(spark, cand_uri)
-    alias_log = read_table(spark, tables_dir, "alias_log")
-    version_row = experiments.current_version(alias_log, MODEL_NAME, "champion").collect()[0]
-    champion_version = version_row["version"]
-
-    def preds(label: str) -> DataFrame:
-        frame, _ = features.tip_model_frame(month(spark, tables_dir, label))
-        return _paired(champion, candidate, frame).withColumnRenamed("base", "champion").withColumnRenamed(
-            "new", "candidate")
-
-    batch_rows = month(spark, tables_dir, batch)
-    null_labels = batch_rows.where(F.col("payment_type") == 1).agg(
-        F.count_if(F.col("tip_amount").isNull()).alias("_null_labels"))
-    gate = quality.hard_gate(batch_rows, batch)
-    decision = evaluation.promotion_decision(preds(batch), preds(reference), gate, null_labels, batch,
-                                             champion_version, True)
-    row = decision.collect()[0]
-    run_id = store.record_run(EXPERIMENT, "promote", {"batch": batch}, {}, {"decision": row["decision"],
-                                                                              "reasons": ",".join(row["reasons"])})
-    if row["decision"] == "promote":
-        new_version = (champion_version or 0) + 1
-        now = spark.sql("select localtimestamp() as t").collect()[0]["t"]
-        rows = [(MODEL_NAME, "champion", new_version, now, run_id)]
-        if champion_version is not None:
-            rows.append((MODEL_NAME, "rollback", champion_version, now, run_id))
-        store.append_aliases(rows)
-    return spark.createDataFrame([row], decision.schema)
+    known = store.champion(MODEL_NAME)
+    if known is not None:
+        version, champion = known["version"], models.load_model(spark, known["model_uri"])
+    else:
+        version = experiments.current_version(read_table(spark, tables_dir, "alias_log"), MODEL_NAME, "champion").first()["version"]
+        champion = None if version is None else current_model(spark, tables_dir, store, reference)
+    rows = month(spark, tables_dir, reference).unionByName(month(spark, tables_dir, batch), allowMissingColumns=True)
+    candidate_uri, _ = train_model(spark, rows, store, step="retrain", holdout=False)
+    decision = decide_promotion(spark, tables_dir, store, candidate_uri, champion, version, batch, reference)
+    return spark.createDataFrame([decision], evaluation.PROMOTION_SCHEMA)
 
 
 def monitor_metrics(spark: SparkSession, ref: DataFrame, cur: DataFrame, zones: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def stream_zone_ticks(spark: SparkSession, tables_dir: str, state_dir: str | Non
     source = table_path(tables_dir, "trips")
     schema = spark.read.parquet(source).schema
     checkpoint, sink = _folders(spark, "zone-ticks", state_dir)
-    return streams.zone_tick_counts_stream(spark, source, schema, checkpoint, sink)
+    return streams.zone_tick_counts_stream(spark, source, schema, checkpoint, sink, os.path.join(os.path.dirname(sink), "closed"))
 
 
 def stream_dedup_reports(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

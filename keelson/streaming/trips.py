@@ -3,8 +3,8 @@
 Every stream keeps its progress in a checkpoint folder, so a restarted query
 reads only files it has not processed.  Sinks are written per micro-batch
 with ``foreachBatch`` into folders partitioned by batch id (a retried batch
-overwrites its own partition), and the final table keeps, for every key, the
-row of the latest batch that touched it.  Results therefore equal the batch
+overwrites its own partition), and the final table sums up their counts or keeps,
+for every key, the row of the latest batch that touched it.  Results therefore equal the batch
 forms however the input is cut into micro-batches and however often the query
 restarts.
 """
@@ -19,15 +19,16 @@ from pyspark.sql import types as T
 
 from keelson.functions.columns import file_slice, nan_to_null
 from keelson.operators.demand import tick_start
+from keelson.session import path_exists
 
 PICKUP = "lpep_pickup_datetime"
 
 
-def _write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+def _write_batch(batch: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
     """Write one micro-batch into its own partition, replacing a partial earlier attempt."""
     (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*partitions, "batch_id").parquet(path))
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
@@ -54,26 +55,42 @@ def run_available(query_builder, checkpoint: str) -> None:
 
 
 def zone_tick_counts_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, sink: str,
-                            lateness: str = "32 days", start: str = "2020-01-01", end: str = "2020-09-01",
+                            closed: str, start: str = "2020-01-01", end: str = "2020-09-01",
                             files_per_batch: int = 1) -> DataFrame:
     """Pickups per zone and 15-minute tick, counted incrementally in event time.
 
+    Every micro-batch writes its own counts, and the sum over all of them is the
+    result, so no row comes too late.  Rows are filed up to a month after their
+    pickup: a tick's month is published in ``closed`` once pickups two months
+    newer have arrived, and again if a row for it still comes after that.
     Rows with a pickup outside ``[start, end)`` are clock faults and dropped.
-    The watermark (``lateness`` behind the latest pickup) lets state of old
-    ticks be evicted; it is wide enough for rows filed a month after pickup.
     """
     rows = file_stream(spark, source, schema, files_per_batch)
     ts = F.col(PICKUP)
     kept = rows.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
-    keyed = kept.select(F.col("PULocationID").alias("zone_id"),
-                        tick_start(PICKUP).cast("timestamp").alias("tick_ts"))
-    counts = keyed.withWatermark("tick_ts", lateness).groupBy("zone_id", "tick_ts").agg(
-        F.count(F.lit(1)).alias("pickups"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: _write_batch(b, i, sink))
-    run_available(writer, checkpoint)
-    final = latest_per_key(spark, sink, ["zone_id", "tick_ts"])
-    return final.select("zone_id", F.col("tick_ts").cast("timestamp_ntz").alias("tick_start"),
-                        F.col("pickups").cast("bigint").alias("pickups")).orderBy("zone_id", "tick_start")
+    keyed = kept.select(F.col("PULocationID").alias("zone_id"), tick_start(PICKUP).alias("tick_start"),
+                        (F.year(ts) * 12 + F.month(ts)).alias("month"))
+
+    def months(path: str) -> set[int]:
+        return {r["month"] for r in spark.read.parquet(path).select("month").distinct().collect()} if path_exists(spark, path) else set()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("month", "zone_id", "tick_start").agg(F.count(F.lit(1)).alias("pickups"))
+        _write_batch(counts, batch_id, sink, "month")
+        seen = months(sink)
+        changed = {r["month"] for r in spark.read.parquet(sink).where(F.col("batch_id") == batch_id).select(
+            "month").distinct().collect()} if seen else set()
+        due = [m for m in seen - (months(closed) - changed) if m <= max(seen) - 2]
+        if due:
+            totals = spark.read.parquet(sink).where(F.col("month").isin(due)).groupBy("month", "zone_id", "tick_start").agg(
+                F.sum("pickups").alias("pickups"))
+            (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(closed))
+
+    run_available(keyed.writeStream.foreachBatch(handle), checkpoint)
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], "zone_id bigint, tick_start timestamp_ntz, pickups bigint")
+    return spark.read.parquet(sink).groupBy("zone_id", "tick_start").agg(F.sum("pickups").alias("pickups")).orderBy(
+        "zone_id", "tick_start")
 
 
 def first_reports_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, sink: str,
@@ -114,13 +131,12 @@ def monitor_files_stream(spark: SparkSession, source: str, schema: T.StructType,
              .partitionBy("batch").parquet(sink))
 
     run_available(rows.writeStream.foreachBatch(handle), checkpoint)
-    if not os.path.exists(sink) and "://" not in sink:
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], "batch string, metric string, value double")
     read = spark.read.schema("metric string, value double, batch string").parquet(sink)
     return read.select("batch", "metric", "value").orderBy("batch", "metric")
 
 
-
 def zone_state_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, staging: str,
                       sink: str, fraction: float = 0.75, timeout_s: float = 2.0, files_per_batch: int = 1) -> DataFrame:
     """Per-zone state over the report stream, equal to the batch state of the whole log.
