@@ -9,8 +9,10 @@ gathered into components by a distributed union-find.  The first line of every
 component, by document and line number, stays.
 
 Equal lines are one node from the start.  In a band, every line is compared with
-the band's first line; lines that are not similar to it are then compared with
-the others of their band.
+the band's hub: the line that meets most others in all its bands, which for a group
+of near copies is the text that they vary.  Lines that are not similar to the hub
+are then compared with the others of their band, except those that a common hub
+connects them with already.
 """
 
 from __future__ import annotations
@@ -73,19 +75,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = stage.write(lines.groupBy("node").agg(first), "nodes")
 
     shared = stage.write(_bands(lines), "signatures")
-    hubs = shared.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").drop("other")
-    met = stage.write(shared.join(hubs, "band"), "bands")
+    sizes = shared.groupBy("band").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
+    grouped = stage.write(shared.join(sizes, "band"), "groups")
+    weights = grouped.groupBy("node").agg(F.sum("met").alias("weight"))
+    hubs = grouped.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("h"))
+    met = stage.write(grouped.join(hubs, "band").select("band", "node", F.col("h.node").alias("hub"), F.col("h.weight").alias("weight")), "bands")
     members = met.select("node").distinct().join(nodes, "node").select("node", "first.id", "first.line_no")
     sets = stage.write(lines.select("id", "line_no", "line", "node").join(members, ["node", "id", "line_no"]).select(
         "node", line_shingles("line").alias("shingles")).dropDuplicates(["node"]), "shingles")
 
     with_hub = met.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stage.write(_similar(with_hub, sets, percent), "links")
-    # Members of a band that are not linked with its first line can still be similar to another member.
+    # Of all hubs that a line is linked with, the heaviest; lines that have it in common are connected.
+    heaviest = met.select("hub", "weight").distinct().join(links.select(F.col("a").alias("hub"), F.col("b").alias("node")), "hub").groupBy(
+        "node").agg(F.max(F.struct("weight", "hub")).getField("hub").alias("centre"))
+    size = sets.select("node", F.size("shingles").alias("n")).join(heaviest, "node", "left").withColumn("centre", F.coalesce("centre", "node"))
+    # Members of a band that are not linked with its hub can still be similar to another member.
     alone = met.where("node != hub").join(links.select(F.col("a").alias("hub"), F.col("b").alias("node")), ["hub", "node"], "left_anti")
-    size = sets.select("node", F.size("shingles").alias("n"))
     x, y = alone.join(size, "node").alias("x"), met.where("node != hub").join(size, "node").alias("y")
-    close = (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent) & (F.col("x.node") != F.col("y.node"))
+    close = (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent) & (F.col("x.centre") != F.col("y.centre"))
     pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & close).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     components = connected_components(links.unionByName(_similar(pairs, sets, percent)), stage)

@@ -181,3 +181,23 @@ def test_common_subsequence():
 ])
 def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
+
+
+def test_line_components_equal_brute_force(spark):
+    """Made-up lines that vary one text, each in its own words, so that many are alike only through others."""
+    draw, base = random.Random(11), words(3, 40)
+    lines = [" ".join(base)]
+    for _ in range(60):
+        own = list(base)
+        for _ in range(draw.randrange(1, 5)):
+            own[draw.randrange(len(own))] = f"x{draw.randrange(999)}"
+        lines.append(" ".join(own))
+    sets = [{line[m.start():m.start() + line_dedup.SHINGLE] for m in re.finditer(r"\S+", line)} for line in lines]
+    label = list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.kept_id for r in found} == {i: x for i, x in enumerate(label) if i != x} and len(found) > 30
