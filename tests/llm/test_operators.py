@@ -187,7 +187,7 @@ def test_line_components_equal_brute_force(spark):
     """Made-up lines that vary one text, each in its own words, so that many are alike only through others."""
     draw, base = random.Random(11), words(3, 40)
     lines = [" ".join(base)]
-    for _ in range(60):
+    for _ in range(90):
         own = list(base)
         for _ in range(draw.randrange(1, 5)):
             own[draw.randrange(len(own))] = f"x{draw.randrange(999)}"
