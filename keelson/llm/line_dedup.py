@@ -12,7 +12,9 @@ Equal lines are one node from the start.  In a band, every line is compared with
 the band's hub: the line that meets most others in all its bands, which for a group
 of near copies is the text that they vary.  Lines that are not similar to the hub
 are then compared with the others of their band, except those that a common hub
-connects them with already.
+connects them with already and those whose bitmaps of shingles differ too much.
+Every shingle sets one bit, so two bitmaps never differ in more bits than the
+lines differ in shingles, and no similar pair is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from keelson.llm.staging import Stage
 SHINGLE = 12
 HASHES = 20
 BAND = 2
+BITMAP = 8  # longs in a bitmap; a power of two
 # A shingle at every word start; shorter at the end of a line.
 _PATTERN = rf"(?<![^\x20\x09-\x0D])(?=([^\x20\x09-\x0D].{{0,{SHINGLE - 1}}}))"
 # The smallest value of hash XOR constant picks a random shingle for every constant; the constants differ in
@@ -53,6 +56,13 @@ def _bands(lines: DataFrame) -> DataFrame:
     return signature.select("node", F.explode(bands).alias("band"))
 
 
+def _bitmap(shingles: str, part: int) -> Column:
+    """One long of a line's bitmap: the bits of the shingles whose hash falls into this part."""
+    own = F.filter(shingles, lambda x: F.shiftright(x, 6).bitwiseAND(F.lit(BITMAP - 1)) == part)
+    return F.aggregate(own, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseOR(F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), x.bitwiseAND(F.lit(63)).cast("int"))))
+
+
 def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     side = lambda x: shingles.select(F.col("node").alias(x), F.col("shingles").alias(f"s_{x}"))
     common = F.size(F.array_intersect("s_a", "s_b"))
@@ -89,11 +99,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Of all hubs that a line is linked with, the heaviest; lines that have it in common are connected.
     heaviest = met.select("hub", "weight").distinct().join(links.select(F.col("a").alias("hub"), F.col("b").alias("node")), "hub").groupBy(
         "node").agg(F.max(F.struct("weight", "hub")).getField("hub").alias("centre"))
-    size = sets.select("node", F.size("shingles").alias("n")).join(heaviest, "node", "left").withColumn("centre", F.coalesce("centre", "node"))
+    size = sets.select("node", F.size("shingles").alias("n"), *[_bitmap("shingles", k).alias(f"bits{k}") for k in range(BITMAP)]).join(heaviest, "node", "left").withColumn("centre", F.coalesce("centre", "node"))
     # Members of a band that are not linked with its hub can still be similar to another member.
     alone = met.where("node != hub").join(links.select(F.col("a").alias("hub"), F.col("b").alias("node")), ["hub", "node"], "left_anti")
     x, y = alone.join(size, "node").alias("x"), met.where("node != hub").join(size, "node").alias("y")
     close = (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent) & (F.col("x.centre") != F.col("y.centre"))
+    differing = sum(F.bit_count(F.col(f"x.bits{k}").bitwiseXOR(F.col(f"y.bits{k}"))) for k in range(BITMAP))
+    close &= differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
     pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & close).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     components = connected_components(links.unionByName(_similar(pairs, sets, percent)), stage)

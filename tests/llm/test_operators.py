@@ -201,3 +201,14 @@ def test_line_components_equal_brute_force(spark):
                 label = [low if x == high else x for x in label]
     found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).collect()
     assert {r.doc_id: r.kept_id for r in found} == {i: x for i, x in enumerate(label) if i != x} and len(found) > 30
+
+
+def test_bitmaps_of_lines_differ_in_no_more_bits_than_the_lines_in_shingles(spark):
+    draw = random.Random(8)
+    sets = [sorted(draw.sample(range(-(1 << 63), 1 << 63, 1 << 44), draw.randrange(90)) + list(range(-3, draw.randrange(120)))) for _ in range(40)]
+    bits = [line_dedup._bitmap("shingles", k).alias(f"b{k}") for k in range(line_dedup.BITMAP)]
+    rows = spark.createDataFrame([(s,) for s in sets], "shingles array<bigint>").select("shingles", *bits).collect()
+    assert any(x for r in rows for x in r[1:])
+    for a in rows:
+        for b in rows:
+            assert sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(a[1:], b[1:])) <= len({*a.shingles} ^ {*b.shingles})
