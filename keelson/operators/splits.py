@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.columns import file_slice, hash_draw
+from keelson.functions.columns import file_slice, hash_draw, slice_filter
 from keelson.functions.draws import at_or_below, kth_smallest, rank_by_draw
 from keelson.sources.sinks import global_order_rank
 
@@ -60,16 +60,16 @@ def stratified_kfold(df: DataFrame, key: str, label: str, k: int = 3, seed: int
 def temporal_split(df: DataFrame, train: str, test: str, source_col: str = "source_file") -> DataFrame:
     """'train' for rows of one slice, 'test' for rows of a later one; other rows are left out."""
     s = file_slice(source_col)
-    return df.withColumn("split", F.when(s == train, "train").when(s == test, "test")).where(F.col("split").isNotNull())
+    return df.where(slice_filter([train, test], source_col)).withColumn("split", F.when(s == train, "train").otherwise("test"))
 
 
 def training_window(df: DataFrame, as_of: str, n_slices: int | None = 2, source_col: str = "source_file") -> DataFrame:
     """Rows of slices ``s`` with ``as_of - n_slices < s <= as_of`` (every slice up to ``as_of`` if None)."""
-    s = file_slice(source_col).try_cast("int")
     top = int(as_of)
-    cond = s <= top
-    if n_slices is not None:
-        cond = cond & (s > top - n_slices)
+    if n_slices is None:
+        cond = file_slice(source_col).try_cast("int") <= top
+    else:
+        cond = slice_filter([f"{s:02d}" for s in range(max(0, top - n_slices + 1), top + 1)], source_col)
     return df.withColumn("slice", file_slice(source_col)).where(cond)
 
 

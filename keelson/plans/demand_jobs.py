@@ -114,7 +114,8 @@ def zone_replay_finalize(spark: SparkSession, tables_dir: str, fraction: float =
     labelled.select("report_id", "run_id", "zone_id", "tick_id", "label").write.mode("overwrite").partitionBy(
         "run_id").parquet(os.path.join(target, "labels"))
     decisions.write.mode("overwrite").partitionBy("run_id").parquet(os.path.join(target, "decisions"))
-    return decisions.orderBy("run_id", "zone_id", "tick_id")
+    written = spark.read.schema(decisions.schema).parquet(os.path.join(target, "decisions"))
+    return written.select(*decisions.columns).orderBy("run_id", "zone_id", "tick_id")
 
 
 def zone_replay_metrics(spark: SparkSession, tables_dir: str, fraction: float = 0.75,

@@ -144,11 +144,12 @@ def js_divergence(spark: SparkSession, tables_dir: str, reference: str = REFEREN
 
 def drift_report(spark: SparkSession, tables_dir: str, reference: str = REFERENCE_MONTH, current: str = CURRENT_MONTH,
                  out_dir: str | None = None) -> DataFrame:
-    """Per-feature drift table; it is also written as JSON."""
+    """Per-feature drift table, written as JSON and read back, so it is computed once."""
     report = drift.drift_report(month(spark, tables_dir, reference), month(spark, tables_dir, current),
                                 PSI_COLUMNS, CATEGORY_COLUMNS)
-    write_table(report.coalesce(1), out_dir or work_dir(spark, "drift"), "json")
-    return report
+    target = out_dir or work_dir(spark, "drift")
+    write_table(report.coalesce(1), target, "json")
+    return spark.read.schema(report.schema).json(target)
 
 
 def drift_summary(spark: SparkSession, tables_dir: str, reference: str = REFERENCE_MONTH,

@@ -32,3 +32,11 @@ def test_stream_state_equals_batch_state(spark, sf, tmp_path):
     assert stream == batch
     again = sorted(tuple(r) for r in stream_jobs.stream_zone_state(spark, sf, str(tmp_path)).collect())
     assert again == batch
+
+
+def test_finalized_decisions_are_the_written_ones(spark, sf, tmp_path):
+    rows = demand_jobs.zone_replay_finalize(spark, sf, out_dir=str(tmp_path))
+    direct = demand.final_decisions(demand_jobs.labelled_reports(spark, sf))
+    assert rows.dtypes == direct.dtypes
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, direct.collect()))
+    assert any(str(tmp_path) in f for f in rows.inputFiles())

@@ -1,4 +1,5 @@
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -44,3 +45,11 @@ def test_shard_batches_disjoint_equal(spark, sf):
         rows = [r for r in per if r["epoch"] == e]
         assert len({r["n"] for r in rows}) == 1 and all(r["n"] == r["d"] for r in rows)
         assert rows[0]["n"] % 32 == 0
+
+
+def test_month_filters_reach_the_scan(spark, sf, capsys):
+    trips = read_table(spark, sf, "trips")
+    for rows in (splits.temporal_split(trips, "01", "04"), splits.training_window(trips, "04", 2)):
+        rows.explain("formatted")
+        pushed = re.search(r"PushedFilters: .*", capsys.readouterr().out)[0]
+        assert "StringEndsWith(source_file,04.parquet)" in pushed
