@@ -1,7 +1,8 @@
 """Near-duplicate lines by MinHash, as DataFrame functions throughout.
 
-A line is described by its character shingles: the 12 characters that follow
-each word start, folded to lower case.  Twenty minimum hashes of them, in bands
+A line is described by its character shingles: every run of 5 characters, at
+every position, folded to lower case; a shorter line is one shingle.  Blanks around
+the line do not count.  Twenty minimum hashes of them, in bands
 of two, bring similar lines together with high recall (a pair right at the
 threshold of 75% is missed in 1 case of 4,000).  Lines that share a band are
 compared by the exact Jaccard similarity of their shingles, and links are
@@ -25,20 +26,24 @@ from pyspark.sql import functions as F
 from keelson.llm.components import connected_components
 from keelson.llm.staging import Stage
 
-SHINGLE = 12
+SHINGLE = 5
 HASHES = 20
 BAND = 2
 BITMAP = 8  # longs in a bitmap; a power of two
-# A shingle at every word start; shorter at the end of a line.
-_PATTERN = rf"(?<![^\x20\x09-\x0D])(?=([^\x20\x09-\x0D].{{0,{SHINGLE - 1}}}))"
+# A shingle at every character; a line that is shorter than one is taken whole.
+_PATTERN = rf"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}\z))"
 # The smallest value of hash XOR constant picks a random shingle for every constant; the constants differ in
 # their leading bits, so the picks are independent.
 _CONSTANTS = [((k * 0x9E3779B97F4A7C15 + 0x1234567) & ((1 << 64) - 1)) - (1 << 63) for k in range(1, HASHES + 1)]
 
 
+def _runs(line: str | Column) -> Column:
+    return F.regexp_extract_all(F.lower(F.trim(line)), F.lit(_PATTERN), F.lit(1))
+
+
 def line_shingles(line: str | Column) -> Column:
-    """Distinct shingle hashes of a line; none for a line without words."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(_PATTERN), F.lit(1)), lambda x: F.xxhash64(x)))
+    """Distinct shingle hashes of a line; none for an empty line."""
+    return F.array_distinct(F.transform(_runs(line), lambda x: F.xxhash64(x)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -49,8 +54,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _bands(lines: DataFrame) -> DataFrame:
     """``band, node`` for the bands of every line's signature."""
-    shingle = F.explode(F.regexp_extract_all(F.lower("line"), F.lit(_PATTERN), F.lit(1)))
-    hashed = lines.select("node", shingle.alias("shingle")).select("node", F.xxhash64("shingle").alias("h"))
+    hashed = lines.select("node", F.explode(_runs("line")).alias("shingle")).select("node", F.xxhash64("shingle").alias("h"))
     signature = hashed.groupBy("node").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{k}") for k, c in enumerate(_CONSTANTS)])
     bands = F.array(*[F.xxhash64(F.lit(k), *[F.col(f"m{j}") for j in range(k, k + BAND)]) for k in range(0, HASHES, BAND)])
     return signature.select("node", F.explode(bands).alias("band"))
@@ -63,11 +67,13 @@ def _bitmap(shingles: str, part: int) -> Column:
         "shiftleft", F.lit(1).cast("bigint"), x.bitwiseAND(F.lit(63)).cast("int"))))
 
 
-def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    side = lambda x: shingles.select(F.col("node").alias(x), F.col("shingles").alias(f"s_{x}"))
-    common = F.size(F.array_intersect("s_a", "s_b"))
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose shingles are similar enough; the lines travel, as their shingles take eight times the room."""
+    side = lambda x: sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("line").alias(f"l_{x}"))
+    common = F.size(F.array_intersect(line_shingles("l_a"), line_shingles("l_b")))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        common * 100 >= (F.size("s_a") + F.size("s_b") - common) * percent).select("a", "b")
+        (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        & (common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -92,14 +98,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     met = stage.write(grouped.join(hubs, "band").select("band", "node", F.col("h.node").alias("hub"), F.col("h.weight").alias("weight")), "bands")
     members = met.select("node").distinct().join(nodes, "node").select("node", "first.id", "first.line_no")
     sets = stage.write(lines.select("id", "line_no", "line", "node").join(members, ["node", "id", "line_no"]).select(
-        "node", line_shingles("line").alias("shingles")).dropDuplicates(["node"]), "shingles")
+        "node", "line").dropDuplicates(["node"]).select("node", "line", line_shingles("line").alias("shingles")).select(
+        "node", "line", F.size("shingles").alias("n"), *[_bitmap("shingles", k).alias(f"bits{k}") for k in range(BITMAP)]), "shingles")
 
     with_hub = met.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stage.write(_similar(with_hub, sets, percent), "links")
     # Of all hubs that a line is linked with, the heaviest; lines that have it in common are connected.
     heaviest = met.select("hub", "weight").distinct().join(links.select(F.col("a").alias("hub"), F.col("b").alias("node")), "hub").groupBy(
         "node").agg(F.max(F.struct("weight", "hub")).getField("hub").alias("centre"))
-    size = sets.select("node", F.size("shingles").alias("n"), *[_bitmap("shingles", k).alias(f"bits{k}") for k in range(BITMAP)]).join(heaviest, "node", "left").withColumn("centre", F.coalesce("centre", "node"))
+    size = sets.drop("line").join(heaviest, "node", "left").withColumn("centre", F.coalesce("centre", "node"))
     # Members of a band that are not linked with its hub can still be similar to another member.
     alone = met.where("node != hub").join(links.select(F.col("a").alias("hub"), F.col("b").alias("node")), ["hub", "node"], "left_anti")
     x, y = alone.join(size, "node").alias("x"), met.where("node != hub").join(size, "node").alias("y")

@@ -157,6 +157,20 @@ def test_repeated_lines(spark):
     assert left == {1: near, 2: "alone one\n\n", 3: "unlike", 4: None, 5: ""}
 
 
+def test_lines_with_one_changed_letter_repeat_and_different_addresses_do_not(spark):
+    names = "harbour lantern meadow copper violet thunder basket marble winter saddle orchard pencil".split()
+    draw, rows = random.Random(2), []
+    for i in range(40):
+        line = " ".join(draw.sample(names, 10))
+        at = draw.choice([k for k, c in enumerate(line) if c != " "])
+        rows += [(2 * i, line), (2 * i + 1, f"{line[:at]}#{line[at + 1:]}")]
+    sites = [(1000 + i, f"https://www.{a}-{b}.example") for i, (a, b) in enumerate(zip(names, reversed(names)))]
+    unspaced = [(2000, "x" * 12 + "abcdefghijklmnop"), (2001, "x" * 12 + "qrstuvwzy0123456"), (2002, "ab"), (2003, "cd")]
+    table = spark.createDataFrame([*rows, *sites, *unspaced], "doc_id bigint, text string")
+    found = {r.doc_id: r.kept_id for r in line_dedup.repeated_lines(table).collect()}
+    assert found == {2 * i + 1: 2 * i for i in range(40)}
+
+
 def test_benchmark_items_are_found(spark, docs):
     item, other = words(900, 36), words(901, 30)
     reworded = [w for i, w in enumerate(item) if i % 9]
@@ -192,7 +206,7 @@ def test_line_components_equal_brute_force(spark):
         for _ in range(draw.randrange(1, 5)):
             own[draw.randrange(len(own))] = f"x{draw.randrange(999)}"
         lines.append(" ".join(own))
-    sets = [{line[m.start():m.start() + line_dedup.SHINGLE] for m in re.finditer(r"\S+", line)} for line in lines]
+    sets = [{line[k:k + line_dedup.SHINGLE] for k in range(len(line) - line_dedup.SHINGLE + 1)} for line in lines]
     label = list(range(len(lines)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
