@@ -29,14 +29,16 @@ _BLOCKS = _PARAGRAPHS | frozenset("address article aside body dd details dialog
 # A start tag ends these open elements, looked for up to the nearest element of the second set.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}),
     "option": ({"option"}, {"select"}),
 }
+_SECTIONS = frozenset("thead tbody tfoot".split())
+# Parts of a table end every element that is open between them and the part they belong to.
+_PARTS = _SECTIONS | frozenset("caption colgroup tr td th".split())
+_IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 _SCOPES = frozenset("table td th caption".split())  # an end tag does not reach out of a cell
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S)
-_HIDES = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_NUMBER = re.compile(r"(?:^|\s)start\s*=\s*[\"']?(\d{1,9})", re.I)
+_MAY_HIDE = re.compile(r"hidden|display|visibility", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'][^\s]*)))?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 # Line breaks while a page is built: between blocks, and between paragraphs.  "\1" and "\2" are a blank and a
@@ -46,6 +48,27 @@ _GAPS = re.compile(f" *[{_NEXT}{_WIDE}][ {_NEXT}{_WIDE}]*| *\n *")
 _OWN_MARKS = str.maketrans("", "", "\1\2\3\4")
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Values by name in lower case; of equal names the first counts."""
+    found: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(source):
+        found.setdefault(m[1].lower(), html.unescape(m[2] or m[3] or m[4] or ""))
+    return found
+
+
+def _hides(source: str) -> bool:
+    """Whether the attributes of a tag hide its element."""
+    if not _MAY_HIDE.search(source):
+        return False
+    named = _attributes(source)
+    style = {}
+    for rule in named.get("style", "").lower().split(";"):
+        name, _, value = rule.partition(":")
+        style[name.strip()] = value.partition("!")[0].strip()
+    return ("hidden" in named or named.get("aria-hidden", "").strip().lower() == "true"
+            or style.get("display") == "none" or style.get("visibility") == "hidden")
+
+
 class _Element:
     __slots__ = ("tag", "hidden", "parts", "count", "rows")
 
@@ -73,8 +96,10 @@ class _Page:
         self.open = [_Element("", False)]
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag in ("head", "colgroup") and text.strip():
+            self.close(len(self.open) - 1)
         top = self.open[-1]
-        if top.hidden or top.tag in ("table", "tr", "tbody", "thead", "tfoot") and not text.strip():
+        if top.hidden or top.tag in ("table", "tr", "tbody", "thead", "tfoot", "colgroup") and not text.strip():
             return
         text = html.unescape(text).translate(_OWN_MARKS)
         if any(e.tag == "pre" for e in self.open):
@@ -93,7 +118,7 @@ class _Page:
                 above.parts.append(_layout(done.parts))
             elif done.tag == "tr":
                 above.rows.append(done.parts)
-            elif done.tag in ("thead", "tbody", "tfoot"):
+            elif done.tag in _SECTIONS:
                 above.rows += done.rows
                 above.parts += done.parts
             else:
@@ -105,7 +130,30 @@ class _Page:
                     gap = _NEXT
                 above.parts += [gap, *parts, gap]
 
+    def nearest(self, tags: frozenset[str] | set[str], above: int = 0) -> int:
+        """Place of the innermost open element with one of these tags, not looking out of a template; or 0."""
+        for k in range(len(self.open) - 1, above, -1):
+            if self.open[k].tag in tags:
+                return k
+            if self.open[k].tag == "template":
+                break
+        return 0
+
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self.close(len(self.open) - 1)
+        if tag in _PARTS:
+            table = self.nearest({"table"})
+            if not table:  # the tag means nothing there, and what follows is plain text
+                return
+            if tag in ("td", "th"):
+                if not self.nearest({"tr"}, table):
+                    self.start("tr", "")
+                self.close(self.nearest({"tr"}, table) + 1)
+            else:
+                self.close((tag == "tr" and self.nearest(_SECTIONS, table) or table) + 1)
+        elif tag == "form" and self.open[-1].tag in _SECTIONS | {"table", "tr"}:
+            return  # a form between the parts of a table holds nothing
         ended, scope = _ENDS.get(tag, ({"p"}, _SCOPES) if tag in _BLOCKS else ((), ()))
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in ended:
@@ -113,16 +161,14 @@ class _Page:
                 break
             if self.open[k].tag in scope:
                 break
-        if tag in ("td", "th") and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
-            self.start("tr", "")
         top = self.open[-1]
         if tag == "br":
             top.parts.append("\n")
         elif tag not in _VOID:
-            hidden = top.hidden or tag in _HIDDEN or bool(attributes and _HIDES.search(attributes))
+            hidden = top.hidden or tag in _HIDDEN or _hides(attributes)
             self.open.append(_Element(tag, hidden))
-            if tag == "ol" and (first := _NUMBER.search(attributes)):
-                self.open[-1].count = int(first[1]) - 1
+            if tag == "ol" and re.fullmatch(r"\d{1,9}", first := _attributes(attributes).get("start", "").strip(), re.A):
+                self.open[-1].count = int(first) - 1
             if tag == "li":
                 depth = sum(e.tag in ("ul", "ol") for e in self.open)
                 top.count += 1

@@ -191,6 +191,14 @@ def test_common_subsequence():
     ("<ul><li>x<li>y<ol start=4><li>z</ol></ul>", "- x\n- y\n  4. z"),
     ("<table><tr><th>Name<th>N<tr><td>abcdef<td>1</table>", "Name    N\nabcdef  1"),
     ("<script>a<b</script>t<div hidden>no</div><p style='display:none'>no</p>", "t"),
+    ("<html><head><title>t</title><meta charset=x><body><p>a", "a"), ("<head><style>b</style><p>a</p>", "a"), ("<head><title>t</title>a", "a"),
+    ("<table><colgroup><col><tr><td>a<td>b</table>", "a  b"), ("<table><colgroup><col><tbody><tr><td>a</table>", "a"),
+    ("<table><form><tr><td>a<td>b</form></table>", "a  b"), ("<table><tr><form><td>a<td>b</tr></form></table>", "a  b"),
+    ("<table><caption>c<tr><td>a<tbody><tr><td>b</table>", "c\na\nb"), ("<div><tr><td>a</td></tr></div>", "a"),
+    ("<table><template><tr><td>no</template><tr><td>a</table>", "a"),
+    ("<a title='the hidden valley'>a</a><b style='backface-visibility: hidden'>b</b><i data-x='display:none'>c</i>", "abc"),
+    ("<p HIDDEN>no</p><p aria-hidden=true>no</p><p style=\"color:red; Visibility : hidden !important\">no</p>a", "a"),
+    ("<ol title='x start=7'><li>a</ol><ol start='3'><li>b</ol>", "1. a\n\n3. b"),
     ("<pre>a  b\n c</pre>", "a  b\n c"), ("</b><<i>x</td>", "<x"), ("<!-- open", ""),
 ])
 def test_visible_text(page, text):
