@@ -97,7 +97,10 @@ def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
     """Nodes that have enough of their sketch in common with others to be similar to one of them."""
     entries = sketches.where("n > 0").select("node", "n", F.explode("sketch").alias("token")).distinct()
     n, size = F.col("n"), F.least(F.col("n"), F.lit(SKETCH))
-    need = F.when(n <= SKETCH, _ceil_div(n * percent, 100)).otherwise(max(1, SKETCH_NEED * percent // 75))
+    # A set that is its own sketch can have a larger partner, whose sketch lacks some of the shared shingles.
+    largest = F.floor(n * 100 / percent).cast("bigint")
+    small = F.least(_ceil_div(n * percent, 100), _pair_need(n, largest, percent) - F.greatest(largest - SKETCH, F.lit(0)))
+    need = F.when(n <= SKETCH, small).otherwise(max(1, SKETCH_NEED * percent // 75))
     alone = size - F.size("ordered")
     return _by_rarity(entries).where(alone <= size - need).select("node")
 

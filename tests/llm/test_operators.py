@@ -57,6 +57,16 @@ def test_components_equal_brute_force(docs):
     assert len({c for _, _, c in expected}) < len(rows) - 20
 
 
+def test_short_texts_inside_longer_ones_are_linked(spark):
+    """Pairs of 30 to 32 shingles, wholly contained in texts of 40 to 42."""
+    rows = []
+    for i in range(90):
+        text = words(3000 + i, 44 + i % 3, 10**9)
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text[:34 + i % 3]))]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found) and len(found) == len(rows)
+
+
 def test_components_of_an_empty_table(spark, docs):
     assert ngram_join.similar_documents(docs.limit(0)).collect() == []
 
