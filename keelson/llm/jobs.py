@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from keelson.llm.html_text import extract_text
 from keelson.llm.line_dedup import repeated_lines
 from keelson.llm.mixing import mix_sources
 from keelson.llm.ngram_join import similar_documents
+from keelson.llm.packing import pack_documents
 from keelson.llm.passages import repeated_passages
 from keelson.llm.quality_model import fit_quality, score_quality
 from keelson.llm.quality_rules import filter_by_group
@@ -73,6 +76,12 @@ def written_tokens(docs: DataFrame) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of the documents in training sequences of 2,048 ids, with a checksum of each piece's ids."""
+    pieces = pack_documents(documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per document and whether the rules of its language and source keep it."""
     return filter_by_group(documents(spark, tables_dir))
