@@ -18,19 +18,19 @@ import pyarrow.compute as pc
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Work on about this many bytes of text at a time; a longer text is a chunk of its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slice batches so that one slice holds about ``CHUNK_BYTES`` of text, and at least one row."""
+def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slice batches so that one slice holds about ``size`` bytes of text, and at least one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        chunk = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+        chunk = np.cumsum(sizes, dtype=np.int64) // size
         starts = np.flatnonzero(np.concatenate(([True], chunk[1:] != chunk[:-1])))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
