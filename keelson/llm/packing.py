@@ -25,12 +25,14 @@ from keelson.llm.word_ids import word_encoder
 from keelson.llm.words import text_chunks
 
 SEQUENCE_IDS = 2048
+# Bytes of text encoded at a time: words that repeat within them are looked up once.
+_TOGETHER = 2 << 20
 
 
 def _encode(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = word_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, size=_TOGETHER):
             offsets, ids = encoder.encode(batch.column("text"))
             ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))

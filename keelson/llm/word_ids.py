@@ -1,22 +1,33 @@
-"""Ids of whole texts under a tokenizer that never joins characters across white space.
+"""Ids of whole texts under a tokenizer that lower-cases and never joins characters across white space.
 
-Such a tokenizer gives a text the ids of its words, one after the other.  So
-every batch of texts is cut into words at ASCII blanks, each distinct word is
-encoded once, and the ids of the texts are gathered from those of the words.
+Such a tokenizer gives a text the ids of its words, one after the other, and
+keeps ASCII letters apart from ASCII punctuation.  So every batch of texts is
+cut there and at ASCII blanks, each distinct piece is encoded once, and the ids
+of the texts are gathered from those of the pieces.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from keelson.llm.words import text_bytes, word_spans
+from keelson.llm.words import text_bytes
 
-# Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 300_000
+# A worker remembers the ids of this many pieces, and of as many older ones that it still meets.
+REMEMBERED = 150_000
+_TOGETHER = 50
+
+# Per byte: 0 for a blank, 1 for a letter, 2 for punctuation, 3 for what is only cut at blanks.
+_KIND = np.full(256, 3, np.uint8)
+_KIND[[32, *range(9, 14)]] = 0
+_KIND[[*range(65, 91), *range(97, 123)]] = 1
+_KIND[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'"]] = 2
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 
 
 def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -26,39 +37,71 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encode texts word by word; ids are unsigned integers of ``kind``."""
+    """Encode texts piece by piece; ids are unsigned integers of ``kind``."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        size = self.tokenizer.get_vocab_size()
+        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-
-    def _remember(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(words, encoded))
+        self.older: dict[str, bytes] = {}
+
+    def _plain(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_new(self, pieces: list[str]) -> Iterator[bytes]:
+        """Ids of each piece.  Pieces are encoded in groups, and one by one where a piece turns out to be several words."""
+        groups = [pieces[at:at + _TOGETHER] for at in range(0, len(pieces), _TOGETHER)]
+        for group, ids in zip(groups, self._plain([" ".join(group) for group in groups])):
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(group) and ends[-1] == len(ids):
+                packed, width = ids.tobytes(), self.kind.itemsize
+                cuts = [0, *(ends * width).tolist()]
+                yield from (packed[a:b] for a, b in zip(cuts, cuts[1:]))
+            else:
+                yield from (x.tobytes() for x in self._plain(group))
+
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        found = [self.known.get(p) or self.older.get(p) for p in pieces]
+        new = [p for p, ids in zip(pieces, found) if ids is None]
+        # Single words first, so that few groups hold anything else.
+        new.sort(key=str.isalpha)
+        self.known.update((p, ids) for p, ids in zip(pieces, found) if ids is not None)
+        self.known.update(zip(new, self._encode_new(new)))
+        return [self.known[p] for p in pieces]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Offsets of every text into the ids of all texts, and those ids; a null text has none."""
         offsets, data = text_bytes(texts)
-        if not len(data):
+        data = _LOWER[data]
+        whole = data.tobytes()
+        if any(token in whole for token in self.special):  # these hold letters and punctuation
+            ids = self._plain([t or "" for t in texts.to_pylist()])
+            return np.concatenate(([0], np.cumsum([len(i) for i in ids], dtype=np.int64))), np.concatenate(ids)
+        kind = _KIND[data]
+        begins = np.zeros(len(data) + 1, bool)
+        begins[offsets] = True
+        begins = begins[:-1]
+        begins[1:] |= (kind[:-1] == 0) | (kind[:-1] + kind[1:] == 3) & (kind[1:] != 3) & (kind[:-1] != 3)
+        begins &= kind > 0
+        if not begins.any():
             return np.zeros(len(offsets), np.int64), np.zeros(0, self.kind)
-        rows, starts, ends = word_spans(offsets, data)
-        letters = data[~((data == 32) | ((data >= 9) & (data <= 13)))]
-        bounds = np.concatenate(([0], np.cumsum(ends - starts)))
-        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(letters)).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if new := [w for w in distinct if w not in self.known]:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, distinct
-            self._remember(new)
-        parts = [self.known[w] for w in distinct]
+        inside = kind > 0
+        places = np.concatenate((np.flatnonzero(begins[inside]), [np.count_nonzero(inside)]))
+        pieces = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data[inside])).dictionary_encode()
+        parts = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // self.kind.itemsize
-        codes = words.indices.to_numpy()
+        codes = pieces.indices.to_numpy()
         counts = sizes[codes]
         ids = np.frombuffer(b"".join(parts), self.kind)[ragged((np.cumsum(sizes) - sizes)[codes], counts)]
+        rows = np.concatenate(([0], np.cumsum(begins)))[offsets]
         return np.concatenate(([0], np.cumsum(counts)))[rows], ids
 
 
