@@ -43,3 +43,22 @@ def prefix_agg(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     else:
         combined = F.greatest(F.col("_tl_in"), F.col("_tl_carry"))
     return joined.withColumn(out, combined).drop("_tl_in", "_tl_carry", b)
+
+
+def running_state(df: DataFrame, keys: Sequence[str], at: str, changes: Sequence[str], bucket: Column) -> DataFrame:
+    """Turn changes at points of time into states that last until the next point.
+
+    ``df`` has one row per ``keys`` and ``at``.  Each column of ``changes`` becomes its
+    running total, and ``until`` is the next point of the same keys (null after
+    the last).  Only rows of one ``bucket`` are put in order together; the
+    buckets before and after are known from one row each.
+    """
+    keys, b = list(keys), "_state_bucket"
+    tagged = df.withColumn(b, bucket)
+    inside, order = Window.partitionBy(*keys, b).orderBy(at), Window.partitionBy(*keys).orderBy(b)
+    buckets = tagged.groupBy(*keys, b).agg(F.min(at).alias("_first"), *[F.sum(c).alias(f"_all_{c}") for c in changes])
+    buckets = buckets.select(*keys, b, F.lead("_first").over(order).alias("_next"), *[
+        (F.sum(f"_all_{c}").over(order) - F.col(f"_all_{c}")).alias(f"_before_{c}") for c in changes])
+    rows = tagged.withColumn("_until", F.lead(at).over(inside)).withColumns({c: F.sum(c).over(inside) for c in changes})
+    return rows.join(buckets, [*keys, b]).select(
+        *keys, at, F.coalesce("_until", "_next").alias("until"), *[(F.col(c) + F.col(f"_before_{c}")).alias(c) for c in changes])

@@ -46,6 +46,31 @@ def slice_metrics(df: DataFrame, by: str, label: str = "label", pred: str = "pre
                       F.col("_q")[1].alias("resid_p50"), F.col("_q")[2].alias("resid_p90")).orderBy(by)
 
 
+def slice_errors(df: DataFrame, features: Sequence[str], label: str = "label", pred: str = "prediction") -> DataFrame:
+    """Rows and error of all rows (no feature), and of every value of a feature and of every pair of features.
+
+    One pass with grouping sets: errors are summed before the shuffle.  Returns
+    ``feature_a, value_a, feature_b, value_b, n, rmse``; null is a value like any other.
+    """
+    sets = [[], *([c] for c in features), *([a, b] for i, a in enumerate(features) for b in features[i + 1:])]
+    e = F.col(label).cast("double") - F.col(pred).cast("double")
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in features], (e * e).alias("_e2"))
+    sums = rows.groupingSets(sets, *features).agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg("_e2")).alias("rmse"), *[F.grouping(c).alias(f"_out_{c}") for c in features])
+    parts = F.filter(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), F.col(f"_out_{c}").alias("out")) for c in features]),
+                     lambda part: part["out"] == 0)
+    return sums.withColumn("_parts", parts).select(*[
+        F.get("_parts", F.lit(i))[field].alias(f"{field}_{name}") for i, name in enumerate("ab") for field in ("feature", "value")], "n", "rmse")
+
+
+def weak_slices(errors: DataFrame, min_rows: int = 30, tolerance: float = 1.1) -> DataFrame:
+    """Slices of at least ``min_rows`` rows with their error relative to all rows; above ``tolerance`` they fail."""
+    overall = errors.where(F.col("feature_a").isNull()).select(F.col("rmse").alias("_overall"))
+    ratio = F.try_divide(F.col("rmse"), F.col("_overall"))
+    return attach_row(errors.where(F.col("feature_a").isNotNull() & (F.col("n") >= min_rows)), overall).select(
+        *errors.columns, ratio.alias("rmse_ratio"), F.coalesce(ratio > tolerance, F.lit(False)).alias("failing"))
+
+
 def confusion_matrix(df: DataFrame, true_col: str, pred_col: str, classes: Sequence[int] = (0, 1)) -> DataFrame:
     """Counts for every (true, predicted) class pair, zeros included."""
     spark = df.sparkSession

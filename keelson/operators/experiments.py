@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.asof import carry_forward
+from keelson.functions.ordering import mean_ranks
 from keelson.operators.evaluation import degradation_value
 
 
@@ -182,3 +183,25 @@ def current_version(alias_log: DataFrame, model_name: str, alias: str) -> DataFr
     """The version of the latest assignment of an alias (ties to the larger version)."""
     log = alias_log.where((F.col("model_name") == model_name) & (F.col("alias") == alias))
     return log.agg(F.max_by("version", F.struct("set_at", "version")).alias("version"))
+
+
+def parameter_effects(reports: DataFrame) -> DataFrame:
+    """Per study and field of ``params``: Spearman correlation of value and score over the trials, and the best trial's value.
+
+    A trial counts once, by its first report.  The correlation is null for fewer
+    than two trials and when all values or all scores are equal.
+    """
+    names = reports.schema["params"].dataType.names
+    first = reports.groupBy("trial_id").agg(F.min_by(F.struct("study_id", "score", "params"), "attempt").alias("r"))
+    values = first.select("trial_id", "r.study_id", F.col("r.score").cast("double").alias("score"), *[
+        F.col(f"r.params.{c}").cast("double").alias(c) for c in names])
+    long = values.unpivot(["trial_id", "study_id", "score"], names, "parameter", "value")
+    usable = long.where(F.col("score").isNotNull() & F.col("value").isNotNull())
+    groups = ["study_id", "parameter"]
+    ranked = mean_ranks(mean_ranks(usable, groups, "value", "_value_rank"), groups, "score", "_score_rank")
+    varied = (F.min("value") < F.max("value")) & (F.min("score") < F.max("score"))
+    effects = ranked.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("trials"), F.when(varied, F.corr("_value_rank", "_score_rank")).alias("rank_correlation"),
+        F.max_by("value", F.struct("score", -F.col("trial_id"))).alias("best_value"))
+    return long.select(*groups).distinct().join(effects, groups, "left").select(
+        *groups, F.coalesce("trials", F.lit(0)).cast("bigint").alias("trials"), "rank_correlation", "best_value")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.asof import carry_forward
-from keelson.functions.timeline import prefix_agg
+from keelson.functions.timeline import prefix_agg, running_state
 
 # Timeline buckets of one second: running aggregates are split at these boundaries.
 BUCKET_US = 1_000_000
@@ -149,6 +149,44 @@ def span_breakdown(spans: DataFrame, step_prefix: str = "ProfilerStep#") -> Data
         "run_id", "rank", "phase", "steps", "phase_us", "share", "imbalance").orderBy("run_id", "rank", "phase")
 
 
+BOTTLENECKS = ("compute", "communication", "input", "other")
+
+
+def _is_step(prefix: str = "ProfilerStep#") -> Column:
+    name = F.col("name")
+    return (F.col("stream") == "cpu:main") & name.startswith(prefix) & F.substring_index(name, prefix, -1).rlike(r"^\d+$")
+
+
+def step_time_shares(spans: DataFrame) -> DataFrame:
+    """What each rank's step time goes to: compute, communication that no compute hides, waiting for input, the rest.
+
+    Spans begin and end at points of time, and between two points nothing
+    changes, so each stretch inside a step goes to the first kind that is open.
+    """
+    kinds = {
+        "step": _is_step(),
+        "compute": (F.col("cat") == "kernel") & (F.col("stream") == "gpu:7"),
+        "communication": F.col("name") == "nccl:all_reduce",
+        "input": (F.col("stream") == "cpu:main") & (_phase_of(F.col("name")) == "data_wait"),
+    }
+    flags = {kind: F.coalesce(cond, F.lit(False)).cast("int") for kind, cond in kinds.items()}
+    marked = clean_spans(spans).select("run_id", "rank", "ts_us", "end_us", *[f.alias(kind) for kind, f in flags.items()]).where(
+        " + ".join(kinds) + " > 0")
+    ends = marked.select("run_id", "rank", F.explode(F.array(
+        F.struct(F.col("ts_us").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end_us").alias("at"), F.lit(-1).alias("change")))
+    ).alias("end"), *kinds)
+    points = ends.groupBy("run_id", "rank", F.col("end.at").alias("at")).agg(*[F.sum(F.col(k) * F.col("end.change")).alias(k) for k in kinds])
+    open_now = running_state(points, ["run_id", "rank"], "at", list(kinds), _bucket("at")).where(F.col("step") > 0)
+    first = F.when(F.col("compute") > 0, "compute").when(F.col("communication") > 0, "communication").when(F.col("input") > 0, "input").otherwise("other")
+    length = F.col("until") - F.col("at")
+    per = open_now.withColumn("_kind", first).groupBy("run_id", "rank").agg(
+        F.sum(length).cast("bigint").alias("step_us"), *[F.sum(F.when(F.col("_kind") == k, length).otherwise(0)).alias(k) for k in BOTTLENECKS])
+    shares = [(F.col(k) / F.col("step_us")).alias(f"{k}_share") for k in BOTTLENECKS]
+    largest = F.greatest(*BOTTLENECKS)
+    bottleneck = F.coalesce(*[F.when(F.col(k) == largest, k) for k in BOTTLENECKS])
+    return per.where(F.col("step_us") > 0).select("run_id", "rank", "step_us", *shares, bottleneck.alias("bottleneck"))
+
+
 def _with_prev_end(x: DataFrame, keys: list[str]) -> DataFrame:
     """Add the largest end of the spans that start before each span (ties broken by end, then row)."""
     return prefix_agg(x, keys, ["ts_us", "end_us"], "end_us", "_prev_end", kind="max", bucket=_bucket(),

@@ -15,7 +15,7 @@ from keelson.plans.taxi_checks import CURRENT_MONTH, REFERENCE_MONTH, month, tri
 from keelson.session import work_dir
 from keelson.sources.corpus import documents_from_lines, require_documents
 from keelson.sources.sinks import write_shards
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, scan_shards
 from keelson.functions.columns import numeric_columns
 
 POINT_FEATURES = ("x0", "x1", "x2", "x3", "x4", "x5")
@@ -185,6 +185,25 @@ def telemetry_region_summary(spark: SparkSession, tables_dir: str, out_dir: str
     return telemetry.group_summary(spark.read.parquet(target).drop("shard"))
 
 
+def ordered_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None, num_shards: int = 8) -> DataFrame:
+    """The event log in time order, read from shards without the payload.
+
+    Rows and bytes of every shard are written to ``shard_report``.
+    """
+    target = out_dir or work_dir(spark, "event-log")
+    shards = os.path.join(target, "shards")
+    write_shards(read_table(spark, tables_dir, "telemetry"), shards, ["event_ts", "event_id"],
+                 F.unix_micros(F.col("event_ts").cast("timestamp")), num_shards)
+    scan_shards(spark, shards).write.parquet(os.path.join(target, "shard_report"))
+    events = spark.read.parquet(shards).drop("shard", "payload_blob")
+    return global_rank(events, [F.col("event_ts"), F.col("event_id")], "position").select("position", *events.columns)
+
+
+def study_parameter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each tuning parameter moves the trials' scores, per study."""
+    return experiments.parameter_effects(read_table(spark, tables_dir, "trial_reports"))
+
+
 def slowest_events(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return telemetry.slowest(read_table(spark, tables_dir, "telemetry"), k)
 

@@ -118,6 +118,26 @@ def zone_replay_finalize(spark: SparkSession, tables_dir: str, fraction: float =
     return written.select(*decisions.columns).orderBy("run_id", "zone_id", "tick_id")
 
 
+def compare_tick_policies(spark: SparkSession, tables_dir: str, fraction: float = 0.75, timeout_s: float = 2.0,
+                          out_dir: str | None = None) -> DataFrame:
+    """Every run's report log judged under both closing policies: latency, fallbacks, labels and changed decisions."""
+    reports, target = read_table(spark, tables_dir, "zone_reports"), out_dir or work_dir(spark, "tick-policies")
+    judged = []
+    for policy in ("blocking", "async"):
+        path = os.path.join(target, policy)
+        demand.label_reports(reports.withColumn("policy", F.lit(policy)), fraction, timeout_s).write.parquet(os.path.join(path, "labels"))
+        labelled = spark.read.parquet(os.path.join(path, "labels"))
+        demand.final_decisions(labelled).write.parquet(os.path.join(path, "decisions"))
+        judged.append((demand.tick_metrics(labelled, fraction), spark.read.parquet(os.path.join(path, "decisions"))))
+    (blocking, own), (partial, other) = judged
+    ticks = blocking.unionByName(partial).groupBy("run_id", "policy").agg(
+        F.count(F.lit(1)).alias("ticks"), F.avg("tick_latency_s").alias("mean_tick_latency_s"), F.max("tick_latency_s").alias("max_tick_latency_s"),
+        *[F.sum(c).alias(c) for c in ("fallbacks", "late", "duplicates")])
+    pairs = own.join(other.withColumnRenamed("decision", "_other"), ["run_id", "zone_id", "tick_id"])
+    changed = pairs.groupBy("run_id").agg(F.count_if(F.col("decision") != F.col("_other")).alias("changed_decisions"))
+    return ticks.join(changed, "run_id").orderBy("run_id", "policy")
+
+
 def zone_replay_metrics(spark: SparkSession, tables_dir: str, fraction: float = 0.75,
                         timeout_s: float = 2.0) -> DataFrame:
     """Per run and tick metrics; per-run totals are logged."""

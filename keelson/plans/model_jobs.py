@@ -292,3 +292,23 @@ def data_parallel_sgd(spark: SparkSession, tables_dir: str, shards: int = 4, ste
         b = b - lr * v[d]
     z.unpersist()
     return spark.createDataFrame(rows, "step int, loss double, weights array<double>")
+
+
+SLICE_FEATURES = ("DOLocationID", "PULocationID", "RatecodeID", "VendorID", "passenger_count", "pickup_hour", "pickup_weekday")
+
+
+def scan_evaluated_model(evaluated: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Trip segments in which a model errs more than overall, from rows with ``label`` and ``prediction``.
+
+    The scan is written, and a run records whether it blocks the model's promotion.
+    """
+    spark = evaluated.sparkSession
+    target = out_dir or work_dir(spark, "slice-scan")
+    hours = evaluated.withColumn("pickup_hour", F.hour("lpep_pickup_datetime")).withColumn("pickup_weekday", F.weekday("lpep_pickup_datetime"))
+    evaluation.slice_errors(hours, SLICE_FEATURES).write.parquet(os.path.join(target, "errors"))
+    evaluation.weak_slices(spark.read.parquet(os.path.join(target, "errors"))).write.parquet(os.path.join(target, "scan"))
+    scan = spark.read.parquet(os.path.join(target, "scan"))
+    failing = scan.where("failing").count()
+    RunStore(spark, os.path.join(target, "tracking")).record_run(
+        "tip_model", "promotion_scan", metrics={"failing_slices": failing}, tags={"promotion": "blocked" if failing else "allowed"})
+    return scan

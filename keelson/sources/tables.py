@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.functions.columns import file_slice, nan_to_null, slice_filter
+from keelson.functions.columns import INTEGRAL_TYPES, file_slice, nan_to_null, slice_filter
+from keelson.session import path_exists
 
 DEFAULT_MONTHS = ("01", "04", "08")
 
@@ -24,28 +26,42 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return nan_to_null(spark.read.parquet(table_path(tables_dir, name)))
 
 
-def load_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               datetime_cols: Sequence[str] = ()) -> DataFrame:
-    """Read one Parquet or CSV file chosen by its suffix.
+def _typed(c: str, dtype: T.DataType) -> Column:
+    """A text column as ``dtype``; what does not parse is null.  Whole numbers may be written with a fraction of 0."""
+    text = F.when(F.col(c) != "", F.col(c))
+    if isinstance(dtype, INTEGRAL_TYPES):
+        number = text.try_cast("decimal(38, 6)")
+        return F.coalesce(text.try_cast(dtype), F.when(number == F.floor(number), number.try_cast(dtype)))
+    return text.try_cast(dtype)
 
-    A missing file or another suffix raises.  Datetime columns that do not parse
-    become null rather than failing the read; NaN becomes null.
+
+def load_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Read files delivered as Parquet or CSV into one table, with a ``format`` column in front.
+
+    The suffix, in any case, tells the format.  A missing file or another suffix
+    raises and names the path.  CSV files have a header; columns are taken by
+    name and cast to ``schema``, so an unreadable datetime is null and its row
+    stays, and quoted texts may hold commas, quotes and line breaks.  An empty
+    text from a CSV file is null, and so is a column that a file lacks.
     """
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
-        raise FileNotFoundError(path)
-    lower = path.lower()
-    if lower.endswith(".parquet"):
-        df = spark.read.parquet(path)
-    elif lower.endswith(".csv"):
-        reader = spark.read.option("header", True)
-        df = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
-    else:
-        raise ValueError(f"unsupported file type: {path}")
-    for c in datetime_cols:
-        if c in df.columns:
-            df = df.withColumn(c, F.col(c).cast("string").try_cast("timestamp_ntz"))
-    return nan_to_null(df)
+    groups: dict[str, list[str]] = {"csv": [], "parquet": []}
+    for path in paths:
+        suffix = path.rstrip("/").lower().rpartition(".")[2]
+        if suffix not in groups:
+            raise ValueError(f"unsupported file type: {path}")
+        if not path_exists(spark, path):
+            raise FileNotFoundError(path)
+        groups[suffix].append(path)
+    parts = [spark.createDataFrame([], T.StructType([T.StructField("format", T.StringType()), *schema.fields]))]
+    if groups["parquet"]:
+        rows = spark.read.option("mergeSchema", True).parquet(*groups["parquet"])
+        parts.append(rows.select(F.lit("parquet").alias("format"), *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema]))
+    for path in groups["csv"]:  # each file has its own header
+        rows = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+        parts.append(rows.select(F.lit("csv").alias("format"), *[
+            (_typed(f.name, f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def with_slice(df: DataFrame, source_col: str = "source_file", name: str = "slice") -> DataFrame:
@@ -74,11 +90,6 @@ def load_slices(trips: DataFrame, months: Iterable[str] = DEFAULT_MONTHS) -> Dat
 
 
 def scan_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Rows and bytes per file of a sharded Parquet folder."""
-    df = spark.read.parquet(path)
-    return (
-        df.select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_size").alias("bytes"))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes"))
-        .orderBy("file_name")
-    )
+    """Rows and bytes of every file of a sharded Parquet folder."""
+    files = spark.read.parquet(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
+    return files.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes"))
