@@ -83,14 +83,13 @@ def approx_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_profile(trips(spark, tables_dir))
 
 
-def dominant_period(spark: SparkSession, tables_dir: str, min_rides: int = 1000) -> DataFrame:
-    return profile.dominant_period(trips(spark, tables_dir), min_rides=min_rides)
-
-
-def dominant_period_rows(spark: SparkSession, tables_dir: str, min_rides: int = 1000) -> DataFrame:
-    """The trip rows of the months kept by :func:`dominant_period`."""
-    t = trips(spark, tables_dir)
-    return profile.rows_in_periods(t, profile.dominant_period(t, min_rides=min_rides))
+def dominant_period(spark: SparkSession, tables_dir: str, min_rides: int = 1000, out_dir: str | None = None) -> DataFrame:
+    """Busy months of the most frequent pickup year; their trips are written to ``trips``."""
+    t, target = trips(spark, tables_dir), out_dir or work_dir(spark, "dominant-period")
+    profile.dominant_period(t, min_rides=min_rides).write.parquet(os.path.join(target, "months"))
+    months = spark.read.parquet(os.path.join(target, "months"))
+    profile.rows_in_periods(t, months).write.parquet(os.path.join(target, "trips"))
+    return months.orderBy("year", "month")
 
 
 def zone_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,12 +176,16 @@ def chunk_token_stats(spark: SparkSession, tables_dir: str, k: int = 3) -> DataF
 
 def telemetry_region_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              num_shards: int = 8) -> DataFrame:
-    """Write telemetry as contiguous shards in event-time order, then summarise per region from the shards."""
+    """Write telemetry as contiguous shards in event-time order, then summarise per region from the shards.
+
+    Rows and bytes of every shard are written to ``shard_report``.
+    """
     events = read_table(spark, tables_dir, "telemetry")
     target = out_dir or work_dir(spark, "telemetry-shards")
-    write_shards(events, target, ["event_ts", "event_id"], F.unix_micros(F.col("event_ts").cast("timestamp")),
-                 num_shards).collect()
-    return telemetry.group_summary(spark.read.parquet(target).drop("shard"))
+    shards = os.path.join(target, "shards")
+    write_shards(events, shards, ["event_ts", "event_id"], F.unix_micros(F.col("event_ts").cast("timestamp")),
+                 num_shards).write.parquet(os.path.join(target, "shard_report"))
+    return telemetry.group_summary(spark.read.parquet(shards).drop("shard"))
 
 
 def ordered_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None, num_shards: int = 8) -> DataFrame:

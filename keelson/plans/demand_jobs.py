@@ -108,11 +108,11 @@ def labelled_reports(spark: SparkSession, tables_dir: str, fraction: float = 0.7
 def zone_replay_finalize(spark: SparkSession, tables_dir: str, fraction: float = 0.75, timeout_s: float = 2.0,
                          out_dir: str | None = None) -> DataFrame:
     """Final decision per run, zone and tick; labelled reports and decisions are written per run."""
-    labelled = labelled_reports(spark, tables_dir, fraction, timeout_s)
-    decisions = demand.final_decisions(labelled)
     target = out_dir or work_dir(spark, "zone-decisions")
-    labelled.select("report_id", "run_id", "zone_id", "tick_id", "label").write.mode("overwrite").partitionBy(
-        "run_id").parquet(os.path.join(target, "labels"))
+    labelled = labelled_reports(spark, tables_dir, fraction, timeout_s).select(
+        "report_id", "run_id", "policy", "zone_id", "tick_id", "decision", "label")
+    labelled.write.mode("overwrite").partitionBy("run_id").parquet(os.path.join(target, "labels"))
+    decisions = demand.final_decisions(spark.read.schema(labelled.schema).parquet(os.path.join(target, "labels")))
     decisions.write.mode("overwrite").partitionBy("run_id").parquet(os.path.join(target, "decisions"))
     written = spark.read.schema(decisions.schema).parquet(os.path.join(target, "decisions"))
     return written.select(*decisions.columns).orderBy("run_id", "zone_id", "tick_id")
@@ -138,11 +138,14 @@ def compare_tick_policies(spark: SparkSession, tables_dir: str, fraction: float
     return ticks.join(changed, "run_id").orderBy("run_id", "policy")
 
 
-def zone_replay_metrics(spark: SparkSession, tables_dir: str, fraction: float = 0.75,
-                        timeout_s: float = 2.0) -> DataFrame:
-    """Per run and tick metrics; per-run totals are logged."""
-    metrics = demand.tick_metrics(labelled_reports(spark, tables_dir, fraction, timeout_s), fraction)
-    return metrics
+def zone_replay_metrics(spark: SparkSession, tables_dir: str, fraction: float = 0.75, timeout_s: float = 2.0,
+                        out_dir: str | None = None) -> DataFrame:
+    """Metrics per run and tick; they are written, and so are each run's ``totals``."""
+    target = out_dir or work_dir(spark, "replay-metrics")
+    demand.tick_metrics(labelled_reports(spark, tables_dir, fraction, timeout_s), fraction).write.parquet(os.path.join(target, "ticks"))
+    metrics = spark.read.parquet(os.path.join(target, "ticks"))
+    run_totals(metrics).write.parquet(os.path.join(target, "totals"))
+    return metrics.orderBy("run_id", "tick_id")
 
 
 def run_totals(metrics: DataFrame) -> DataFrame:

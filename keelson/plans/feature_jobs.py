@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.joins import attach_row
+from keelson.operators import features
 from keelson.plans.taxi_checks import CURRENT_MONTH, REFERENCE_MONTH, month
 from keelson.session import work_dir
 from keelson.sources.sinks import write_table
@@ -63,3 +64,13 @@ def build_trip_features(spark: SparkSession, tables_dir: str, reference: str = R
     columns = json.dumps([{"name": f.name, "type": f.dataType.simpleString()} for f in table.schema])
     write_table(spark.createDataFrame([(columns,)], "value string").coalesce(1), os.path.join(target, "columns"), "text")
     return table
+
+
+def convert_text_table(table: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Which text columns hold datetimes; the table with those columns converted is written to ``converted``."""
+    spark, target = table.sparkSession, out_dir or work_dir(table.sparkSession, "datetimes")
+    features.detect_datetimes(table).write.parquet(os.path.join(target, "columns"))
+    found = spark.read.parquet(os.path.join(target, "columns"))
+    names = [r["column"] for r in found.where("converted").collect()]
+    features.convert_datetimes(table, names).write.parquet(os.path.join(target, "converted"))
+    return found

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from keelson.functions.columns import file_slice, hash_draw, numeric_columns
 from keelson.operators import drift, evaluation, experiments, features, models, profile, quality, splits
-from keelson.plans.taxi_checks import CURRENT_MONTH, PSI_COLUMNS, REFERENCE_MONTH, month, trips
+from keelson.plans.taxi_checks import CURRENT_MONTH, PSI_COLUMNS, REFERENCE_MONTH, month, trips, write_checks
 from keelson.plans.tracking import RunStore
 from keelson.session import work_dir
+from keelson.sources.sinks import write_table
 from keelson.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -155,28 +156,36 @@ def promote_tip_model(spark: SparkSession, tables_dir: str, batch: str = CURRENT
 
 def monitor_metrics(spark: SparkSession, ref: DataFrame, cur: DataFrame, zones: DataFrame) -> DataFrame:
     """Integrity metrics of the current slice and raw-space drift metrics against the reference."""
-    integrity = quality.integrity_metrics(cur, zones).select("metric", "value")
-    report = drift.drift_report(ref, cur, PSI_COLUMNS, [])
+    return batch_metrics(quality.integrity_metrics(cur, zones), drift.drift_report(ref, cur, PSI_COLUMNS, []))
+
+
+def batch_metrics(integrity: DataFrame, report: DataFrame) -> DataFrame:
+    """Integrity metrics and the summary of a drift report as one metric table."""
     summary = drift.drift_summary(report).select(
         F.col("psi_mean").alias("drift_raw_psi_mean"), F.col("psi_max").alias("drift_raw_psi_max"),
         F.col("psi_gt_0_25").cast("double").alias("drift_raw_psi_gt_0_25"))
     drift_long = summary.unpivot([], summary.columns, "metric", "value")
-    return integrity.unionByName(drift_long)
+    return integrity.select("metric", "value").unionByName(drift_long)
 
 
 def monitor_taxi_batch(spark: SparkSession, tables_dir: str, reference: str = REFERENCE_MONTH,
                        current: str = CURRENT_MONTH, inject: str | None = None, tracking_dir: str | None = None,
                        out_dir: str | None = None) -> DataFrame:
-    """One metric table for a batch: integrity, drift, and (recorded in the run) model error."""
+    """One metric table for a batch: integrity, drift, and (recorded in the run) model error.
+
+    The metrics are summarised from the check tables and the drift table, which are written as JSON.
+    """
     store = RunStore(spark, tracking_dir)
     ref = month(spark, tables_dir, reference)
     cur = month(spark, tables_dir, current)
     if inject:
         cur = features.inject_faults(cur, 0, inject)
     zones = read_table(spark, tables_dir, "zones")
-    metrics = monitor_metrics(spark, ref, cur, zones)
     target = out_dir or work_dir(spark, "monitor")
-    drift.drift_report(ref, cur, PSI_COLUMNS, []).coalesce(1).write.mode("overwrite").json(os.path.join(target, "drift"))
+    report = drift.drift_report(ref, cur, PSI_COLUMNS, [])
+    write_table(report.coalesce(1), os.path.join(target, "drift"), "json")
+    metrics = batch_metrics(quality.summarize_integrity(write_checks(cur, zones, os.path.join(target, "checks"))),
+                            spark.read.schema(report.schema).json(os.path.join(target, "drift")))
     values = {r["metric"]: r["value"] for r in metrics.collect()}
     model_metrics = {}
     if "tip_amount" in cur.columns:
@@ -243,9 +252,15 @@ def _standardised_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.standardize(pts, features.fit_scaler(pts, POINT_FEATURES), POINT_FEATURES)
 
 
-def pca_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loadings, explained variance and cumulative share of the standardised points' components."""
-    vals, vecs = models.principal_components(_standardised_points(spark, tables_dir), POINT_FEATURES)
+def pca_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Loadings, explained variance and cumulative share of the standardised points' components.
+
+    The component scores of every complete point are written to ``scores``.
+    """
+    points = _standardised_points(spark, tables_dir)
+    vals, vecs = models.principal_components(points, POINT_FEATURES)
+    cols = [models.linear_prediction(0.0, POINT_FEATURES, vecs[:, k]).alias(f"pc{k + 1}") for k in range(vecs.shape[1])]
+    points.select("point_id", *cols).write.parquet(os.path.join(out_dir or work_dir(spark, "components"), "scores"))
     total = float(np.sum(vals))
     rows = []
     cum = 0.0
@@ -258,14 +273,6 @@ def pca_points(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "cumulative_ratio double").orderBy("component", "feature")
 
 
-def pca_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Component scores of every complete point."""
-    z = _standardised_points(spark, tables_dir)
-    _, vecs = models.principal_components(z, POINT_FEATURES)
-    cols = [models.linear_prediction(0.0, POINT_FEATURES, vecs[:, k]).alias(f"pc{k + 1}") for k in range(vecs.shape[1])]
-    return z.select("point_id", *cols)
-
-
 def data_parallel_sgd(spark: SparkSession, tables_dir: str, shards: int = 4, steps: int = 20, lr: float = 0.05,
                       momentum: float = 0.9) -> DataFrame:
     """Momentum gradient descent for linear regression, one shared update per step from

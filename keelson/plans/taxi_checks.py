@@ -91,19 +91,26 @@ def integrity_report(spark: SparkSession, tables_dir: str, current: str = CURREN
     The metrics are summarised from the written detail tables, so the slice
     is scanned once per check (for the write) and not again for the summary.
     """
-    tables = quality.integrity_tables(month(spark, tables_dir, current), read_table(spark, tables_dir, "zones"))
-    target = out_dir or work_dir(spark, "integrity")
-    written = {}
-    for name, table in tables.items():
-        path = os.path.join(target, name)
-        write_table(table.coalesce(1), path, "json")
-        written[name] = spark.read.schema(table.schema).json(path)
-    return quality.summarize_integrity(written)
+    return quality.summarize_integrity(write_checks(
+        month(spark, tables_dir, current), read_table(spark, tables_dir, "zones"), out_dir or work_dir(spark, "integrity")))
 
 
-def hard_gate(spark: SparkSession, tables_dir: str, current: str = CURRENT_MONTH, tolerance: float = 0.01) -> DataFrame:
-    """Accept or reject one batch, with the sorted names of the rules that fired."""
-    return quality.hard_gate(month(spark, tables_dir, current), current, tolerance=tolerance)
+def write_checks(trips: DataFrame, zones: DataFrame, path: str) -> dict[str, DataFrame]:
+    """Write the detail table of every integrity check as JSON; returns them as read back."""
+    written = {}
+    for name, table in quality.integrity_tables(trips, zones).items():
+        write_table(table.coalesce(1), os.path.join(path, name), "json")
+        written[name] = trips.sparkSession.read.schema(table.schema).json(os.path.join(path, name))
+    return written
+
+
+def hard_gate(spark: SparkSession, tables_dir: str, current: str = CURRENT_MONTH, tolerance: float = 0.01,
+              out_dir: str | None = None) -> DataFrame:
+    """Accept or reject one batch, with the sorted names of the rules that fired; the decision is recorded in ``decision``."""
+    decision = quality.hard_gate(month(spark, tables_dir, current), current, tolerance=tolerance)
+    path = os.path.join(out_dir or work_dir(spark, "gate"), "decision")
+    write_table(decision, path, "json")
+    return spark.read.schema(decision.schema).json(path)
 
 
 def missingness_spike(spark: SparkSession, tables_dir: str, reference: str = REFERENCE_MONTH,

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.plans import analytics, feature_jobs, trace_jobs
+from keelson.plans import analytics, demand_jobs, feature_jobs, model_jobs, taxi_checks, trace_jobs
 from keelson.sources.tables import load_files
 
 
@@ -62,3 +62,42 @@ def test_bad_paths_are_named(spark, tmp_path):
         load_files(spark, [str(tmp_path / "missing.csv")], schema)
     with pytest.raises(ValueError, match="table.json"):
         load_files(spark, [str(tmp_path / "table.json")], schema)
+
+
+def test_gate_decision_is_recorded(spark, sf, tmp_path):
+    decision = taxi_checks.hard_gate(spark, sf, out_dir=str(tmp_path / "gate")).first()
+    recorded = json.loads(next((tmp_path / "gate" / "decision").glob("*.json")).read_text())
+    assert recorded == {"batch": "04", "reject": decision.reject, "reasons": decision.reasons}
+
+
+def test_monitoring_writes_every_check_table(spark, sf, tmp_path):
+    metrics = {r.metric: r.value for r in model_jobs.monitor_taxi_batch(spark, sf, out_dir=str(tmp_path / "m")).collect()}
+    checks = {p.name for p in (tmp_path / "m" / "checks").iterdir()}
+    assert {"ranges", "domains", "missingness"} & checks and len(checks) >= 5
+    assert metrics == {r.metric: r.value for r in model_jobs.monitor_metrics(
+        spark, taxi_checks.month(spark, sf, "01"), taxi_checks.month(spark, sf, "04"), taxi_checks.read_table(spark, sf, "zones")).collect()}
+
+
+def test_replay_totals_add_up(spark, sf, tmp_path):
+    ticks = demand_jobs.zone_replay_metrics(spark, sf, out_dir=str(tmp_path / "r")).collect()
+    for total in spark.read.parquet(str(tmp_path / "r" / "totals")).collect():
+        own = [t for t in ticks if t.run_id == total.run_id]
+        assert (total.ticks, total.completed_ticks, total.late) == (len(own), sum(t.completed for t in own), sum(t.late for t in own))
+
+
+def test_components_scores_and_kept_months_are_written(spark, sf, tmp_path):
+    loadings = model_jobs.pca_points(spark, sf, out_dir=str(tmp_path / "p")).where("component = 1").collect()
+    scores = spark.read.parquet(str(tmp_path / "p" / "scores"))
+    variances = scores.select([F.var_pop(f"pc{k}") for k in range(1, 7)]).first()
+    assert variances[0] / sum(variances) == pytest.approx(loadings[0].explained_ratio)
+    months = analytics.dominant_period(spark, sf, out_dir=str(tmp_path / "d")).collect()
+    assert spark.read.parquet(str(tmp_path / "d" / "trips")).count() == sum(m.rides for m in months)
+
+
+def test_text_table_is_written_converted(spark, tmp_path):
+    # Invented rows: mostly timestamps in one column, plain words in the other.
+    table = spark.createDataFrame([("2020-01-01 00:00:00", "a")] * 9 + [("soon", "2020-01-01 00:00:00")], "at string, word string")
+    found = {r["column"]: r["converted"] for r in feature_jobs.convert_text_table(table, str(tmp_path / "t")).collect()}
+    converted = spark.read.parquet(str(tmp_path / "t" / "converted"))
+    assert found == {"at": True, "word": False} and dict(converted.dtypes) == {"at": "timestamp_ntz", "word": "string"}
+    assert converted.where("at is null").count() == 1
