@@ -80,13 +80,31 @@ class QualityModel:
         return 0.5 * (1 + np.tanh(0.5 * (self.log_density(x, 1) - self.log_density(x, 0))))
 
 
+def describe_texts(docs: DataFrame, text_col: str = "text", out: str = "statistics") -> DataFrame:
+    """The columns of ``docs`` with the text replaced by its ``STATISTICS``, an array column named ``out``."""
+    kept = [c for c in docs.columns if c not in (text_col, out)]
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches, "_text"):
+            x = text_statistics(batch.column("_text"))
+            lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], [*batch.schema.names[:-1], out])
+
+    rows = docs.select(*kept, F.col(text_col).alias("_text"))
+    return rows.mapInArrow(describe, T.StructType([*rows.schema.fields[:-1], T.StructField(out, T.ArrayType(T.DoubleType()))]))
+
+
+def _matrix(statistics: pa.Array) -> np.ndarray:
+    return statistics.flatten().to_numpy().reshape(len(statistics), len(STATISTICS))
+
+
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per class: number of texts, sums of the statistics and of their products."""
+    """Per class: number of texts, sums of the statistics and of their products; blank texts, all zeros, are left out."""
     size = 1 + len(STATISTICS)
     total = np.zeros((2, size, size))
-    for batch in text_chunks(batches):
-        x = np.concatenate((np.ones((batch.num_rows, 1)), text_statistics(batch.column("text"))), 1)
-        label = batch.column("label").to_numpy()
+    for batch in batches:
+        x, label = _matrix(batch.column("statistics")), batch.column("label").to_numpy()
+        x, label = np.concatenate((np.ones((len(x), 1)), x), 1)[x.any(axis=1)], label[x.any(axis=1)]
         for k in (0, 1):
             total[k] += x[label == k].T @ x[label == k]
     yield pa.RecordBatch.from_pydict({"label": [0, 1], "moments": list(total.reshape(2, -1))},
@@ -94,14 +112,21 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "label", shrinkage: float = 0.1) -> QualityModel:
-    """Fit the discriminant on all rows labelled 0 or 1; rows with a null or blank text or no label are left out.
+    """Fit the discriminant on all texts labelled 0 or 1; see :func:`fit_statistics`."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where("label in (0, 1)")
+    return fit_statistics(describe_texts(rows), shrinkage)
+
+
+def fit_statistics(labelled: DataFrame, shrinkage: float = 0.1) -> QualityModel:
+    """Fit the discriminant on rows of ``statistics`` with a ``label`` of 0 or 1.
+
+    Null and blank texts and rows without a label are left out.
 
     ``shrinkage`` is the weight of the diagonal in a class's covariance; a class
     with few texts leans more on the other one's spread, and a class without
     texts gets the mean of all texts and a wide spread.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(
-        "label in (0, 1) and trim(text) != ''")
+    rows = labelled.select("statistics", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
     parts = rows.mapInArrow(_moments, "label int, moments array<double>").select("label", F.posexplode("moments"))
     sums = parts.groupBy("label", "pos").agg(F.sum("col").alias("v")).collect()
     size = 1 + len(STATISTICS)
@@ -141,3 +166,16 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value)], [*batch.schema.names, out])
 
     return kept.mapInArrow(score, T.StructType([*kept.schema.fields, T.StructField(out, T.DoubleType())]))
+
+
+def score_statistics(described: DataFrame, model: QualityModel, out: str = "score") -> DataFrame:
+    """As :func:`score_quality`, for rows that hold the ``statistics`` of their texts instead, which the score replaces."""
+    kept = described.select(*[c for c in described.columns if c not in ("statistics", out)], "statistics")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch.column("statistics"))
+            value = np.where(x.any(axis=1), model.score(x), 0.0)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(value)], [*batch.schema.names[:-1], out])
+
+    return kept.mapInArrow(score, T.StructType([*kept.schema.fields[:-1], T.StructField(out, T.DoubleType())]))
