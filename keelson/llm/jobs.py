@@ -14,7 +14,7 @@ from keelson.llm.mixing import mix_sources
 from keelson.llm.ngram_join import similar_documents
 from keelson.llm.packing import pack_documents
 from keelson.llm.passages import repeated_passages
-from keelson.llm.quality_model import fit_quality, score_quality
+from keelson.llm.quality_model import describe_texts, fit_statistics, score_statistics
 from keelson.llm.quality_rules import filter_by_group
 from keelson.llm.staging import Stage
 from keelson.llm.token_files import default_tokenizer, read_token_files, write_token_files
@@ -55,11 +55,15 @@ def toxic_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality of every document, learned from labels outside the held-out quarter."""
+    """Quality of every document, learned from labels outside the held-out quarter.
+
+    Texts are described once; the labels are joined with their few statistics.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = documents(spark, tables_dir).select("doc_id", "text")
+    described = Stage(spark, "quality").write(describe_texts(docs), "statistics")
     known = labels(spark, tables_dir).where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(docs, fit_quality(docs.join(known, "doc_id")))
+    scored = score_statistics(described, fit_statistics(described.join(known, "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -115,21 +119,27 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
+    """Keep the first document of every group of near-duplicates.
+
+    Rows without an id, or that share one, all stay: the id does not tell which of them to drop.
+    """
     repeats = similar_documents(docs).where("component_id < doc_id").select("doc_id")
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    repeats = repeats.join(shared, "doc_id", "left_anti")
     return docs.join(repeats, "doc_id", "left_anti")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark, and all rows that share their id; rows without an id stay."""
     leaks = contaminated_documents(docs, benchmark(spark, tables_dir)).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat every document as often as the mix takes it."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    """Repeat every document as often as the mix takes it; rows that share an id, or have none, are repeated alike."""
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies")).where("mixed_copies > 0")
+    joined = docs.alias("d").join(copies.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.mixed_id")))
+    return joined.select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("m.mixed_copies").cast("int"))).alias("mixed_turn")).select(*docs.columns)
 
 
 def corpus_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -95,4 +95,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copie
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra")).otherwise(0)
     return others.unionByName(at_edge).select(
         F.col("id").alias(id_col), "size", F.col("source_size").cast("bigint").alias("source_size"), "target",
-        copies.cast("bigint").alias("copies"), (copies * F.col("size")).cast("bigint").alias("taken"))
+        (copies * F.col("size")).cast("bigint").alias("taken"), copies.cast("bigint").alias("copies"))
