@@ -16,14 +16,14 @@ from keelson.llm.packing import pack_documents
 from keelson.llm.passages import repeated_passages
 from keelson.llm.quality_model import describe_texts, fit_statistics, score_statistics
 from keelson.llm.quality_rules import filter_by_group
-from keelson.llm.staging import Stage
+from keelson.llm.staging import Stage, for_texts
 from keelson.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from keelson.llm.toxicity import SeverityModel, fit_severity, score_severity
 from keelson.sources.tables import table_path
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "documents"))
+    return for_texts(spark).read.parquet(table_path(tables_dir, "documents"))
 
 
 def ngram_components(spark: SparkSession, tables_dir: str) -> DataFrame:

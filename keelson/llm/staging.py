@@ -13,11 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.session import shared_dir
 
 
+# Rows of text that Spark hands to a Python worker at a time.  Whole documents are long: at Spark's usual 10,000
+# rows, every running task would hold tens of megabytes of them several times over.
+TEXTS_PER_BATCH = "1000"
+
+
+def for_texts(spark: SparkSession) -> SparkSession:
+    """The session, set to hand texts to Python workers in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    return spark
+
+
 class Stage:
     """A new folder, under the shared folder, for the tables of one run of an operator."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self.spark = spark
+        self.spark = for_texts(spark)
         self.root = f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
     def path(self, name: str) -> str:
