@@ -38,11 +38,11 @@ def _month_rows(spark: SparkSession, tables_dir: str, reference: str, replay: st
 
 
 def build_replay(spark: SparkSession, tables_dir: str, reference: str = "03", replay: str = "04",
-                 n_zones: int = 50) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Active zones, baseline, the dense replay table, and the replay-month trip rows."""
+                 n_zones: int = 50, zones: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Active zones (the busiest ones unless given), baseline, the dense replay table, and the replay-month trip rows."""
     ref_rows, rep_rows, ref_month, rep_month = _month_rows(spark, tables_dir, reference, replay)
     # The active zones are a top-n list: n rows, broadcast to the grid joins.
-    zones = F.broadcast(demand.busiest_zones(ref_rows, "PULocationID", n_zones))
+    zones = F.broadcast(demand.busiest_zones(ref_rows, "PULocationID", n_zones)) if zones is None else zones
     ref_ticks = demand.tick_counts(ref_rows, zones, F.lit(ref_month).cast("timestamp_ntz"), PICKUP, "PULocationID")
     baseline = demand.zone_baseline(ref_ticks)
     rep_ticks = demand.with_calendar(
@@ -118,6 +118,27 @@ def zone_replay_finalize(spark: SparkSession, tables_dir: str, fraction: float =
     return written.select(*decisions.columns).orderBy("run_id", "zone_id", "tick_id")
 
 
+def audit_replay_decisions(spark: SparkSession, tables_dir: str, reference: str = "04", replay: str = "05",
+                           first_tick: str = "2020-04-01 00:00:00", out_dir: str | None = None) -> DataFrame:
+    """How often NEED and OK were right about the next tick's demand, for reported and for fallback decisions.
+
+    Ticks are numbered from ``first_tick``.  A tick is busy if its pickups exceed
+    the need factor times the zone's baseline; ticks outside the replay month are left out.
+    """
+    decisions = zone_replay_finalize(spark, tables_dir, out_dir=out_dir)
+    table = build_replay(spark, tables_dir, reference, replay, zones=decisions.select("zone_id").distinct())[2]
+    minutes = (F.col("tick_id") + 1) * demand.TICK_MINUTES
+    next_tick = F.timestamp_add("MINUTE", minutes.cast("int"), F.lit(first_tick).cast("timestamp_ntz"))
+    policies = read_table(spark, tables_dir, "zone_reports").groupBy("run_id").agg(F.min("policy").alias("policy"))
+    judged = decisions.withColumn("tick_start", next_tick).join(table, ["zone_id", "tick_start"]).select(
+        "run_id", "used_fallback", (F.col("decision") == "NEED").alias("need"),
+        (F.col("pickups") > demand.NEED_FACTOR * F.col("baseline_mean")).alias("busy"))
+    return judged.groupBy("run_id", "used_fallback").agg(
+        F.count(F.lit(1)).alias("decisions"), F.count_if("need").alias("needs"), F.count_if("busy").alias("busy"),
+        F.count_if(F.col("need") & F.col("busy")).alias("hits"), F.avg((F.col("need") == F.col("busy")).cast("double")).alias("accuracy")).join(
+        policies, "run_id").select("run_id", "used_fallback", "policy", "decisions", "needs", "busy", "hits", "accuracy").orderBy("run_id", "used_fallback")
+
+
 def compare_tick_policies(spark: SparkSession, tables_dir: str, fraction: float = 0.75, timeout_s: float = 2.0,
                           out_dir: str | None = None) -> DataFrame:
     """Every run's report log judged under both closing policies: latency, fallbacks, labels and changed decisions."""

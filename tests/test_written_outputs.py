@@ -1,12 +1,14 @@
 """What jobs write beside their result, read back; and files read in mixed formats."""
 
+import datetime as dt
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.plans import analytics, demand_jobs, feature_jobs, model_jobs, taxi_checks, trace_jobs
+from keelson.plans import analytics, archive_jobs, demand_jobs, feature_jobs, model_jobs, taxi_checks, trace_jobs
 from keelson.sources.tables import load_files
 
 
@@ -101,3 +103,40 @@ def test_text_table_is_written_converted(spark, tmp_path):
     converted = spark.read.parquet(str(tmp_path / "t" / "converted"))
     assert found == {"at": True, "word": False} and dict(converted.dtypes) == {"at": "timestamp_ntz", "word": "string"}
     assert converted.where("at is null").count() == 1
+
+
+def test_archive_holds_every_trip_once(spark, sf, tmp_path):
+    target = str(tmp_path / "archive")
+    fates = archive_jobs.build_trip_archive(spark, sf, out_dir=target)
+    kept, aside = (spark.read.parquet(os.path.join(target, x)) for x in ("archive", "quarantine"))
+    assert kept.count() == fates.where("size(reasons) = 0").count() and kept.count() + aside.count() == fates.count()
+    rows = taxi_checks.trips(spark, sf)
+    assert set(rows.columns) < set(kept.columns) and set(rows.columns) < set(aside.columns)
+    report = spark.read.parquet(os.path.join(target, "report")).collect()
+    assert sum(r.delivered for r in report) == rows.count()
+    assert all(r.delivered == r.repeated + r.kept + r.quarantined for r in report)
+
+
+def test_decisions_are_judged_by_the_next_tick(spark, sf):
+    quarter = dt.timedelta(minutes=15)
+    pickups = {m: Counter() for m in (4, 5)}
+    for r in taxi_checks.trips(spark, sf).where("source_file like '%-04.parquet' or source_file like '%-05.parquet'").collect():
+        at, file_month = r.lpep_pickup_datetime, int(r.source_file[-10:-8])
+        if (at.year, at.month) == (2020, file_month):
+            pickups[file_month][r.PULocationID, at.replace(minute=at.minute // 15 * 15, second=0, microsecond=0)] += 1
+    start = dt.datetime(2020, 4, 1)
+    april = [start + k * quarter for k in range(30 * 96)]
+    slots = Counter((t.hour, t.weekday()) for t in april)
+    usual = Counter()
+    for (zone, t), n in pickups[4].items():
+        usual[zone, t.hour, t.weekday()] += n
+    expected = {}
+    for d in demand_jobs.zone_replay_finalize(spark, sf).collect():
+        t = start + (d.tick_id + 1) * quarter
+        if (t.year, t.month) == (2020, 5):
+            busy = pickups[5][d.zone_id, t] > 1.5 * usual[d.zone_id, t.hour, t.weekday()] / slots[t.hour, t.weekday()]
+            own = expected.setdefault((d.run_id, d.used_fallback), [0, 0, 0, 0])
+            for k, hit in enumerate((True, d.decision == "NEED", busy, d.decision == "NEED" and busy)):
+                own[k] += hit
+    found = {(r.run_id, r.used_fallback): [r.decisions, r.needs, r.busy, r.hits] for r in demand_jobs.audit_replay_decisions(spark, sf).collect()}
+    assert found == expected and found
