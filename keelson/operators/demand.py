@@ -9,8 +9,6 @@ sequence on each zone row, never by joining all zones with all ticks.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -210,14 +208,6 @@ def first_arrivals(reports: DataFrame) -> DataFrame:
     return best.select("run_id", "zone_id", "tick_id", "r.report_id", "r.arrived_at", "r.decision")
 
 
-def ceil_share(fraction: float, n: int) -> int:
-    return math.ceil(fraction * n - 1e-9)
-
-
-def zones_of(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def zone_state(labelled: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per run and active zone: closed ticks, last tick and its decision, report counts by label,
     fallbacks and ticks whose final decision is NEED."""

@@ -258,13 +258,6 @@ def inject_noise(df: DataFrame, features: Sequence[str], label: str = "y", key:
     return out.select(*df.columns)
 
 
-def clip_values(c: Column, lower: Column | float, upper: Column | float) -> Column:
-    """Null-preserving clip to ``[lower, upper]``."""
-    lo = lower if isinstance(lower, Column) else F.lit(float(lower))
-    hi = upper if isinstance(upper, Column) else F.lit(float(upper))
-    return F.when(c.isNotNull(), F.least(F.greatest(c, lo), hi))
-
-
 def select_filter(df: DataFrame, columns: Sequence[str] | None = None, regex: str | None = None,
                   type_names: Sequence[str] | None = None, equals: Mapping[str, object] | None = None,
                   isin: Mapping[str, Sequence] | None = None, not_null: Sequence[str] = ()) -> DataFrame:

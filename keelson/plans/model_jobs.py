@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.columns import file_slice, hash_draw, numeric_columns
 from keelson.operators import drift, evaluation, experiments, features, models, profile, quality, splits
-from keelson.plans.taxi_checks import CURRENT_MONTH, PSI_COLUMNS, REFERENCE_MONTH, month, trips, write_checks
+from keelson.plans.taxi_checks import CURRENT_MONTH, PSI_COLUMNS, REFERENCE_MONTH, month, write_checks
 from keelson.plans.tracking import RunStore
 from keelson.session import work_dir
 from keelson.sources.sinks import write_table
