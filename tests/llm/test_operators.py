@@ -1,9 +1,7 @@
 """The corpus operators on small tables that the tests make up, odd rows included."""
 
-import os
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
