@@ -1,14 +1,18 @@
-"""Near-duplicate lines by MinHash, as DataFrame functions throughout.
+"""Near-duplicate lines by MinHash.
 
 A line is described by its character shingles: every run of 5 characters, at
 every position, folded to lower case; a shorter line is one shingle.  Blanks around
-the line do not count.  Twenty minimum hashes of them, in bands
-of two, bring similar lines together with high recall (a pair right at the
-threshold of 75% is missed in 1 case of 4,000).  Lines that share a band are
-compared by the exact Jaccard similarity of their shingles, and links are
+the line do not count.  Their hashes are dealt into 64 bins, and the smallest hash
+of every bin is the line's signature; an empty bin takes the value of another, in an
+order that is fixed for the bin.  Sixteen bands of four bring similar lines together with
+high recall (a pair right at the threshold of 75% is missed in 1 case of 400).  Lines that
+share a band are compared by the exact Jaccard similarity of their shingles, and links are
 gathered into components by a distributed union-find.  The first line of every
 component, by document and line number, stays.
 
+Shingles are taken in Arrow batches: there is one for every character of the corpus, and
+SQL functions take about a microsecond for each.
+
 Equal lines are one node from the start.  In a band, every line is compared with
 the band's hub: the line that meets most others in all its bands, which for a group
 of near copies is the text that they vary.  Lines that are not similar to the hub
@@ -20,30 +24,118 @@ lines differ in shingles, and no similar pair is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components
 from keelson.llm.staging import Stage
+from keelson.llm.words import mix, text_chunks
 
 SHINGLE = 5
-HASHES = 20
-BAND = 2
-BITMAP = 8  # longs in a bitmap; a power of two
-# A shingle at every character; a line that is shorter than one is taken whole.
-_PATTERN = rf"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}\z))"
-# The smallest value of hash XOR constant picks a random shingle for every constant; the constants differ in
-# their leading bits, so the picks are independent.
-_CONSTANTS = [((k * 0x9E3779B97F4A7C15 + 0x1234567) & ((1 << 64) - 1)) - (1 << 63) for k in range(1, HASHES + 1)]
-
-
-def _runs(line: str | Column) -> Column:
-    return F.regexp_extract_all(F.lower(F.trim(line)), F.lit(_PATTERN), F.lit(1))
-
-
-def line_shingles(line: str | Column) -> Column:
-    """Distinct shingle hashes of a line; none for an empty line."""
-    return F.array_distinct(F.transform(_runs(line), lambda x: F.xxhash64(x)))
+BINS = 64
+BAND = 4
+BITMAP = 8  # longs in a bitmap
+# A hash has 48 bits, so that one sort by line and hash takes a single integer; the first six choose the bin.
+_HASH_BITS = np.uint64(48)
+_BIN_BITS = np.uint64(42)
+_LINES = 1 << 16
+_EMPTY = np.uint64((1 << 64) - 1)
+# In which order an empty bin asks the others.
+_DONORS = np.array([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
+
+
+def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The line number and hash of every distinct shingle, in this order, of at most 65,536 lines."""
+    lines = pc.utf8_lower(pc.utf8_trim(pc.fill_null(lines, ""), " "))
+    sizes = pc.utf8_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
+    codes = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    ends = np.cumsum(sizes)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    left = ends[row] - np.arange(len(codes))  # characters from here to the end of the line
+    value = np.zeros(len(codes), np.uint64)
+    padded = np.concatenate((codes + np.uint64(1), np.zeros(SHINGLE, np.uint64)))
+    for k in range(SHINGLE):
+        value *= np.uint64(0x9E3779B97F4A7C15)
+        value += padded[k:k + len(codes)]
+    short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE))
+    for at, size in zip((ends - sizes)[short].tolist(), sizes[short].tolist()):
+        own = 0
+        for code in padded[at:at + size].tolist():
+            own = (own * 0x9E3779B97F4A7C15 + code) % (1 << 64)
+        value[at] = own
+    whole = (left >= SHINGLE) | ((sizes[row] < SHINGLE) & (left == sizes[row]))
+    keys = np.sort((row[whole].astype(np.uint64) << _HASH_BITS) | (mix(value[whole]) >> np.uint64(16)))
+    keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
+    return (keys >> _HASH_BITS).astype(np.int64), keys & np.uint64((1 << 48) - 1)
+
+
+def signatures(rows: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
+    """The bands of ``count`` lines, each with a shingle at least: one row per line, one 64-bit key per band."""
+    cell = rows * BINS + (hashes >> _BIN_BITS).astype(np.int64)
+    first = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))  # hashes rise within a line
+    lowest = np.full(count * BINS, _EMPTY)
+    lowest[cell[first]] = hashes[first]
+    lowest = lowest.reshape(count, BINS)
+    filled = lowest.copy()
+    for turn in range(BINS):
+        line, own = np.nonzero(filled == _EMPTY)
+        if not len(line):
+            break
+        filled[line, own] = lowest[line, _DONORS[own, turn]]
+    keys = np.broadcast_to(np.arange(BINS // BAND, dtype=np.uint64), (count, BINS // BAND)).copy()
+    for k in range(BAND):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + filled[:, k::BAND])
+    return keys
+
+
+def bitmaps(rows: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
+    """``BITMAP`` longs per line, in which every shingle sets one bit."""
+    bits = np.zeros((count, 64 * BITMAP), bool)
+    bits[rows, (hashes % np.uint64(64 * BITMAP)).astype(np.int64)] = True
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], column: str = "line") -> Iterator[pa.RecordBatch]:
+    for piece in text_chunks(batches, column):
+        for start in range(0, piece.num_rows, _LINES):
+            yield piece.slice(start, _LINES)
+
+
+def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``band, node`` for the bands of every line; of equal lines in a batch, the first is enough."""
+    for piece in _pieces(batches):
+        nodes, at = np.unique(piece.column("node").to_numpy(), return_index=True)
+        keys = signatures(*line_shingles(piece.column("line").take(pa.array(at))), len(at))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(nodes, keys.shape[1]))], ["band", "node"])
+
+
+def _described_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines with their number of shingles and their bitmaps."""
+    for piece in _pieces(batches):
+        rows, hashes = line_shingles(piece.column("line"))
+        bits = bitmaps(rows, hashes, piece.num_rows)
+        yield pa.RecordBatch.from_arrays(
+            [piece.column("node"), piece.column("line"), pa.array(np.bincount(rows, minlength=piece.num_rows)),
+             *[pa.array(np.ascontiguousarray(bits[:, k])) for k in range(BITMAP)]],
+            ["node", "line", "n", *[f"bits{k}" for k in range(BITMAP)]])
+
+
+def _similar_batches(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _pieces(batches, "l_a"):
+            sides = [line_shingles(piece.column(name)) for name in ("l_a", "l_b")]
+            both = np.sort(np.concatenate([(rows.astype(np.uint64) << _HASH_BITS) | hashes for rows, hashes in sides]))
+            shared = (both[1:][both[1:] == both[:-1]] >> _HASH_BITS).astype(np.int64)
+            common = np.bincount(shared, minlength=piece.num_rows)
+            total = sum(np.bincount(rows, minlength=piece.num_rows) for rows, _ in sides)
+            yield piece.select(["a", "b"]).filter(pa.array(100 * common >= percent * (total - common)))
+    return run
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -52,28 +144,11 @@ def _lines(docs: DataFrame) -> DataFrame:
         F.trim(F.translate("line", "\t\x0b\f\r", "    ")) != "").withColumn("node", F.xxhash64(F.trim("line")))
 
 
-def _bands(lines: DataFrame) -> DataFrame:
-    """``band, node`` for the bands of every line's signature."""
-    hashed = lines.select("node", F.explode(_runs("line")).alias("shingle")).select("node", F.xxhash64("shingle").alias("h"))
-    signature = hashed.groupBy("node").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(c))).alias(f"m{k}") for k, c in enumerate(_CONSTANTS)])
-    bands = F.array(*[F.xxhash64(F.lit(k), *[F.col(f"m{j}") for j in range(k, k + BAND)]) for k in range(0, HASHES, BAND)])
-    return signature.select("node", F.explode(bands).alias("band"))
-
-
-def _bitmap(shingles: str, part: int) -> Column:
-    """One long of a line's bitmap: the bits of the shingles whose hash falls into this part."""
-    own = F.filter(shingles, lambda x: F.shiftright(x, 6).bitwiseAND(F.lit(BITMAP - 1)) == part)
-    return F.aggregate(own, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseOR(F.call_function(
-        "shiftleft", F.lit(1).cast("bigint"), x.bitwiseAND(F.lit(63)).cast("int"))))
-
-
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose shingles are similar enough; the lines travel, as their shingles take eight times the room."""
     side = lambda x: sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("line").alias(f"l_{x}"))
-    common = F.size(F.array_intersect(line_shingles("l_a"), line_shingles("l_b")))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & (common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent)).select("a", "b")
+    near = pairs.join(side("a"), "a").join(side("b"), "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    return near.select("a", "b", "l_a", "l_b").mapInArrow(_similar_batches(percent), "a bigint, b bigint")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -90,16 +165,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "line_no")).alias("first")
     nodes = stage.write(lines.groupBy("node").agg(first), "nodes")
 
-    shared = stage.write(_bands(lines), "signatures")
+    # One shuffle serves both the sizes of the bands and their members.
+    shared = lines.select("node", "line").mapInArrow(_band_batches, "band bigint, node bigint").repartition("band")
     sizes = shared.groupBy("band").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
-    grouped = stage.write(shared.join(sizes, "band"), "groups")
+    grouped = stage.write(shared.join(sizes, "band").distinct(), "groups")
     weights = grouped.groupBy("node").agg(F.sum("met").alias("weight"))
     hubs = grouped.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("h"))
     met = stage.write(grouped.join(hubs, "band").select("band", "node", F.col("h.node").alias("hub"), F.col("h.weight").alias("weight")), "bands")
-    members = met.select("node").distinct().join(nodes, "node").select("node", "first.id", "first.line_no")
-    sets = stage.write(lines.select("id", "line_no", "line", "node").join(members, ["node", "id", "line_no"]).select(
-        "node", "line").dropDuplicates(["node"]).select("node", "line", line_shingles("line").alias("shingles")).select(
-        "node", "line", F.size("shingles").alias("n"), *[_bitmap("shingles", k).alias(f"bits{k}") for k in range(BITMAP)]), "shingles")
+    members = met.where("node != hub").select(F.explode(F.array("node", "hub")).alias("node")).distinct().join(nodes, "node")
+    chosen = (F.col("l.node") == F.col("m.node")) & F.col("l.id").eqNullSafe(F.col("m.first.id")) & (F.col("l.line_no") == F.col("m.first.line_no"))
+    texts = lines.alias("l").join(members.alias("m"), chosen).select("l.*").dropDuplicates(["node", "id", "line_no"]).select("node", "line")
+    sets = stage.write(texts.mapInArrow(
+        _described_batches, "node bigint, line string, n bigint, " + ", ".join(f"bits{k} bigint" for k in range(BITMAP))), "shingles")
 
     with_hub = met.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stage.write(_similar(with_hub, sets, percent), "links")

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keelson.llm import contamination, html_text, line_dedup, mixing, ngram_join, quality_model, quality_rules, token_files, toxicity
@@ -233,12 +234,32 @@ def test_line_components_equal_brute_force(spark):
     assert {r.doc_id: r.kept_id for r in found} == {i: x for i, x in enumerate(label) if i != x} and len(found) > 30
 
 
-def test_bitmaps_of_lines_differ_in_no_more_bits_than_the_lines_in_shingles(spark):
+def plain_shingles(line):
+    line = line.strip(" ").lower()
+    return {line[k:k + line_dedup.SHINGLE] for k in range(max(1, len(line) - line_dedup.SHINGLE + 1))} if line else set()
+
+
+def test_line_shingles_and_bitmaps_against_plain_sets():
     draw = random.Random(8)
-    sets = [sorted(draw.sample(range(-(1 << 63), 1 << 63, 1 << 44), draw.randrange(90)) + list(range(-3, draw.randrange(120)))) for _ in range(40)]
-    bits = [line_dedup._bitmap("shingles", k).alias(f"b{k}") for k in range(line_dedup.BITMAP)]
-    rows = spark.createDataFrame([(s,) for s in sets], "shingles array<bigint>").select("shingles", *bits).collect()
-    assert any(x for r in rows for x in r[1:])
-    for a in rows:
-        for b in rows:
-            assert sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(a[1:], b[1:])) <= len({*a.shingles} ^ {*b.shingles})
+    lines = ["", "a", "abcd", "ABCDE", " abcde ", "\u00c9t\u00e9 \U0001f600 na\u00efve", "aaaaaaaaaaaa", *[
+        "".join(draw.choice("abc \u00e9") for _ in range(draw.randrange(1, 90))) for _ in range(60)]]
+    rows, hashes = line_dedup.line_shingles(pa.array(lines))
+    found = [set(hashes[rows == k].tolist()) for k in range(len(lines))]
+    plain = [plain_shingles(line) for line in lines]
+    bits = line_dedup.bitmaps(rows, hashes, len(lines))
+    for a, x, p in zip(found, bits, plain):
+        for b, y, q in zip(found, bits, plain):
+            assert (len(a), len(a & b)) == (len(p), len(p & q))
+            assert sum((int(s ^ t) & (1 << 64) - 1).bit_count() for s, t in zip(x, y)) <= len(a ^ b)
+
+
+@pytest.mark.parametrize("size", [8, 32, 400])
+def test_lines_at_the_threshold_share_a_band(size):
+    """Made-up hashes: pairs of sets with exactly 75% in common, small and large."""
+    draw, met = np.random.default_rng(size), 0
+    for _ in range(1000):
+        own = draw.integers(0, 1 << 48, size, dtype=np.uint64)
+        a, b = np.sort(own[:size - size // 8]), np.sort(own[size // 8:])
+        x, y = (line_dedup.signatures(np.zeros(len(s), np.int64), s, 1)[0] for s in (a, b))
+        met += bool((x == y).any())
+    assert met >= 985
