@@ -165,8 +165,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "line_no")).alias("first")
     nodes = stage.write(lines.groupBy("node").agg(first), "nodes")
 
-    # One shuffle serves both the sizes of the bands and their members.
-    shared = lines.select("node", "line").mapInArrow(_band_batches, "band bigint, node bigint").repartition("band")
+    shared = lines.select("node", "line").mapInArrow(_band_batches, "band bigint, node bigint")
     sizes = shared.groupBy("band").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
     grouped = stage.write(shared.join(sizes, "band").distinct(), "groups")
     weights = grouped.groupBy("node").agg(F.sum("met").alias("weight"))
