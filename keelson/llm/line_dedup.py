@@ -115,6 +115,27 @@ def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(nodes, keys.shape[1]))], ["band", "node"])
 
 
+def _shared_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bands with two lines or more, from rows sorted by band and line; bands with the same lines become one.
+
+    The first and the last band of a batch can go on in its neighbours, so they stay as they are.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        band, node = (batch.column(k).to_numpy() for k in range(2))
+        once = np.concatenate(([True], (band[1:] != band[:-1]) | (node[1:] != node[:-1])))
+        band, node = band[once], node[once]
+        starts = np.flatnonzero(np.concatenate(([True], band[1:] != band[:-1])))
+        sizes = np.diff([*starts, len(band)])
+        names = np.bitwise_xor.reduceat(mix(node.view(np.uint64)), starts).view(np.int64)
+        names[[0, -1]] = band[[0, -1]]
+        keep = sizes > 1
+        keep[[0, -1]] = True
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(names[keep], sizes[keep])), pa.array(node[np.repeat(keep, sizes)])], ["band", "node"])
+
+
 def _described_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lines with their number of shingles and their bitmaps."""
     for piece in _pieces(batches):
@@ -165,9 +186,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "line_no")).alias("first")
     nodes = stage.write(lines.groupBy("node").agg(first), "nodes")
 
-    shared = lines.select("node", "line").mapInArrow(_band_batches, "band bigint, node bigint")
+    # Sorted by band and line over all tasks, so that a band with very many lines is split between them.
+    signed = lines.select("node", "line").mapInArrow(_band_batches, "band bigint, node bigint")
+    ordered = signed.repartitionByRange("band", "node").sortWithinPartitions("band", "node")
+    shared = stage.write(ordered.mapInArrow(_shared_batches, "band bigint, node bigint").distinct(), "shared")
     sizes = shared.groupBy("band").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
-    grouped = stage.write(shared.join(sizes, "band").distinct(), "groups")
+    grouped = stage.write(shared.join(sizes, "band"), "groups")
     weights = grouped.groupBy("node").agg(F.sum("met").alias("weight"))
     hubs = grouped.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("h"))
     met = stage.write(grouped.join(hubs, "band").select("band", "node", F.col("h.node").alias("hub"), F.col("h.weight").alias("weight")), "bands")

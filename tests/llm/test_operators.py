@@ -253,6 +253,18 @@ def test_line_shingles_and_bitmaps_against_plain_sets():
             assert sum((int(s ^ t) & (1 << 64) - 1).bit_count() for s, t in zip(x, y)) <= len(a ^ b)
 
 
+def test_lines_that_share_a_band_stay_together_in_batches_of_every_size():
+    """Made-up bands and lines."""
+    draw = random.Random(3)
+    rows = sorted((draw.randrange(60), draw.randrange(25)) for _ in range(150))
+    pairs = {(x, y) for a, x in rows for b, y in rows if a == b and x < y}
+    for size in (1, 2, 7, 40, 150):
+        parts = [rows[k:k + size] for k in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part)], ["band", "node"]) for part in parts]
+        found = [(r["band"], r["node"]) for b in line_dedup._shared_batches(iter(batches)) for r in b.to_pylist()]
+        assert {(x, y) for a, x in found for b, y in found if a == b and x < y} == pairs
+
+
 @pytest.mark.parametrize("size", [8, 32, 400])
 def test_lines_at_the_threshold_share_a_band(size):
     """Made-up hashes: pairs of sets with exactly 75% in common, small and large."""
