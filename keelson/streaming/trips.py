@@ -23,6 +23,9 @@ from keelson.session import path_exists
 
 PICKUP = "lpep_pickup_datetime"
 
+# Every micro-batch has a fixed cost (planning, state and commit files), so files that wait are taken together up to this size.
+BYTES_PER_BATCH = 256 << 20
+
 
 def _write_batch(batch: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
     """Write one micro-batch into its own partition, replacing a partial earlier attempt."""
@@ -38,9 +41,13 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return updates.join(best, [*keys, "batch_id"]).drop("batch_id")
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    """A file stream over a folder of Parquet files, or over one file (its folder is the base path)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over a folder of Parquet files, or over one file (its folder is the base path).
+
+    Micro-batches are cut by size, or by number of files if ``files_per_batch`` is given.
+    """
+    limit = ("maxBytesPerTrigger", BYTES_PER_BATCH) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     local = source[len("file:"):] if source.startswith("file:") else source
     if os.path.isfile(local):
         # A file stream source lists a folder; a one-character glob class makes it list this file.
@@ -94,7 +101,7 @@ def zone_tick_counts_stream(spark: SparkSession, source: str, schema: T.StructTy
 
 
 def first_reports_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, sink: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """One report per (run, zone, tick): the earliest arrival (ties by smaller id), kept as reports stream in.
 
     The aggregate state holds the earliest report seen per key, so a later
