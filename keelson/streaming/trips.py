@@ -145,31 +145,30 @@ def monitor_files_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def zone_state_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, staging: str,
-                      sink: str, fraction: float = 0.75, timeout_s: float = 2.0, files_per_batch: int = 1) -> DataFrame:
+                      sink: str, fraction: float = 0.75, timeout_s: float = 2.0, files_per_batch: int | None = None) -> DataFrame:
     """Per-zone state over the report stream, equal to the batch state of the whole log.
 
     Each micro-batch is first stored in a staging table (its own partition, so
     a retry replaces it).  The runs it touches are then re-labelled from all of
-    their staged reports, and their zone state replaces that run's partition of
-    the sink.  Silent zones still get their ticks closed, with fallbacks.
+    their staged reports, and their zone state is written to the batch's partition
+    of the sink, where the latest batch of a run counts.  Silent zones still get
+    their ticks closed, with fallbacks.
     """
     from keelson.operators.demand import final_decisions, label_reports, zone_state
 
     rows = file_stream(spark, source, schema, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, staging)
-        runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
-        if not runs:
+        if batch.isEmpty():
             return
-        staged = spark.read.parquet(staging).where(F.col("run_id").isin(runs)).drop("batch_id").dropDuplicates(
-            ["report_id"])
-        labelled = label_reports(staged, fraction, timeout_s)
-        state = zone_state(labelled, final_decisions(labelled))
-        (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(sink))
+        _write_batch(batch, batch_id, staging)
+        staged = spark.read.parquet(staging)
+        runs = staged.where(F.col("batch_id") == batch_id).select("run_id").distinct()
+        reports = staged.join(runs, "run_id", "left_semi").drop("batch_id").dropDuplicates(["report_id"])
+        labelled = label_reports(reports, fraction, timeout_s)
+        _write_batch(zone_state(labelled, final_decisions(labelled)), batch_id, sink)
 
     run_available(rows.writeStream.foreachBatch(handle), checkpoint)
     cols = ["run_id", "zone_id", "closed_ticks", "last_tick", "last_decision", "accepted", "duplicates", "late",
             "inactive", "fallbacks", "need_ticks"]
-    return spark.read.parquet(sink).select(*cols).orderBy("run_id", "zone_id")
+    return latest_per_key(spark, sink, ["run_id"]).select(*cols).orderBy("run_id", "zone_id")

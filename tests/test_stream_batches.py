@@ -29,3 +29,12 @@ def test_first_reports_take_waiting_files_together(spark, tmp_path):
     together, single = run("together"), run("single", 1)
     assert together == single and len(together) == 12 and {r.decision for r in together} == {"NEED"}
     assert batches(tmp_path / "together") < 3 < batches(tmp_path / "single")
+
+
+def test_zone_state_takes_waiting_files_together(spark, tmp_path):
+    source = str(tmp_path / "in")
+    schema = made_up_reports(spark, source)
+    run = lambda name, *limit: trips.zone_state_stream(spark, source, schema, *(str(tmp_path / name / part) for part in ("checkpoint", "staging", "state")), 0.75, 2.0, *limit).collect()
+    together, single = run("together"), run("single", 1)
+    assert together == single and len(together) == 12
+    assert batches(tmp_path / "together" / "checkpoint") < 3 < batches(tmp_path / "single" / "checkpoint")
