@@ -38,3 +38,15 @@ def test_zone_state_takes_waiting_files_together(spark, tmp_path):
     together, single = run("together"), run("single", 1)
     assert together == single and len(together) == 12
     assert batches(tmp_path / "together" / "checkpoint") < 3 < batches(tmp_path / "single" / "checkpoint")
+
+
+def test_tick_counts_take_waiting_files_together(spark, tmp_path):
+    """Made-up pickups in six files."""
+    source, columns = str(tmp_path / "in"), "PULocationID bigint, lpep_pickup_datetime timestamp_ntz"
+    for k in range(6):
+        spark.createDataFrame([(7, AT), (k, AT)], columns).coalesce(1).write.mode("append").parquet(source)
+    run = lambda name, **limit: trips.zone_tick_counts_stream(
+        spark, source, spark.createDataFrame([], columns).schema, *(str(tmp_path / name / part) for part in ("checkpoint", "sink", "closed")), **limit).collect()
+    together, single = run("together"), run("single", files_per_batch=1)
+    assert together == single and {r.zone_id: r.pickups for r in together} == {7: 6} | dict.fromkeys(range(6), 1)
+    assert batches(tmp_path / "together" / "checkpoint") < 3 < batches(tmp_path / "single" / "checkpoint")
