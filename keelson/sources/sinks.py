@@ -8,9 +8,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.sources.tables import scan_shards
+
 # Rows per range when ranking in sort order, and the bounds on the range count.
 ROWS_PER_RANGE = 1_000_000
 MIN_RANGES, MAX_RANGES = 64, 8192
+# A task sorts and writes so many rows of a shard; a longer shard has several files.
+ROWS_PER_FILE = 100_000
 
 
 def global_order_rank(df: DataFrame, order_cols: Sequence[str], numeric_key: Column, rank_col: str = "_pos",
@@ -44,32 +48,24 @@ def write_shards(df: DataFrame, out_dir: str, order_cols: Sequence[str], numeric
     """Write ``num_shards`` contiguous Parquet shards of at most ``ceil(n / num_shards)`` rows.
 
     Shard ``s`` holds positions ``[s * m, (s + 1) * m)`` of the sort order, so no
-    shard is empty when ``n >= num_shards``.  Each shard is written by one task
-    into its own ``shard=s`` folder.  Returns rows and bytes per written file.
+    shard is empty when ``n >= num_shards``.  It is the folder ``shard=s``, whose
+    files are contiguous and sorted too, each written by one task.  Returns files, rows and bytes per shard.
     """
     n = df.count()
     per = max(1, -(-n // num_shards))
+    files = -(-per // ROWS_PER_FILE)
     ranked = global_order_rank(df, order_cols, numeric_key, n_rows=n)
-    sharded = ranked.withColumn("shard", (F.col("_pos") / F.lit(per)).cast("int")).drop("_pos")
+    sharded = ranked.withColumn("shard", F.floor(F.col("_pos") / per).cast("int"))
+    part = F.col("shard") * files + F.floor(F.col("_pos") % per / ROWS_PER_FILE)
     (
-        sharded.repartition(num_shards, "shard")
-        .sortWithinPartitions(*order_cols)
+        sharded.repartitionById(num_shards * files, part.cast("int"))
+        .drop("_pos")
+        .sortWithinPartitions("shard", *order_cols)
         .write.mode("overwrite")
         .partitionBy("shard")
         .parquet(out_dir)
     )
-    spark = df.sparkSession
-    written = spark.read.parquet(out_dir)
-    return (
-        written.select(
-            "shard",
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_size").alias("bytes"),
-        )
-        .groupBy("shard", "file_name")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes"))
-        .orderBy("shard", "file_name")
-    )
+    return scan_shards(df.sparkSession, out_dir)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "json", partition_by: Sequence[str] = (),
