@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keelson.sources.tables import scan_shards
 
 # Rows per range when ranking in sort order, and the bounds on the range count.
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 50_000
 MIN_RANGES, MAX_RANGES = 64, 8192
 # A task sorts and writes so many rows of a shard; a longer shard has several files.
 ROWS_PER_FILE = 100_000
@@ -33,11 +33,14 @@ def global_order_rank(df: DataFrame, order_cols: Sequence[str], numeric_key: Col
     cuts = keyed.agg(F.percentile_approx("_order_key", probs, 10000).alias("q")).collect()[0]["q"] or []
     splits = [float("-inf")] + sorted({c for c in cuts if c is not None}) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_order_key", outputCol="_range", handleInvalid="keep").transform(keyed)
+    bucketed = bucketed.withColumn("_range", F.col("_range").cast("int"))
     counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     w_off = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range: bounded by MAX_RANGES, so it is broadcast.
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
     joined = bucketed.join(F.broadcast(offsets), "_range")
+    if ranges > MIN_RANGES:  # as many tasks as ranges, so that a task does not grow with the input
+        joined = joined.repartition(ranges, "_range")
     w_in = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     ranked = joined.withColumn(rank_col, (F.col("_offset") + F.row_number().over(w_in) - 1).cast("bigint"))
     return ranked.drop("_order_key", "_range", "_offset")
