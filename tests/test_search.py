@@ -102,3 +102,10 @@ def test_grid_covers_all_settings_and_reports_every_test_row(spark, sf, tmp_path
         assert own.support == sum(r.y == label for r in rows) and own.recall == pytest.approx(hits / own.support)
         assert own.precision == pytest.approx(hits / sum(r.predicted == label for r in rows))
     assert report["macro avg"].accuracy == pytest.approx(sum(r.y == r.predicted for r in rows) / len(rows))
+
+
+def test_kept_folds_have_tasks_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(search_jobs, "ROWS_PER_TASK", 100)
+    few, more = (search_jobs._materialize(spark.range(rows).repartition(40)) for rows in (90, 250))
+    assert [(df.rdd.getNumPartitions(), df.count()) for df in (few, more)] == [(1, 90), (3, 250)]
+    few.unpersist(), more.unpersist()
