@@ -265,6 +265,34 @@ def test_lines_that_share_a_band_stay_together_in_batches_of_every_size():
         assert {(x, y) for a, x in found for b, y in found if a == b and x < y} == pairs
 
 
+def test_bands_of_lines_survive_packing_and_split_at_gaps_in_size():
+    """Made-up bands: lines 1 to 3 share all of them, but line 3 is too long to be similar."""
+    bands = np.arange(1, 17, dtype=np.uint64) * np.uint64(0x0F1E2D3C4B5A6978)
+    batch = pa.RecordBatch.from_pydict({"node": [1, 2, 3, 4], "n": [75, 100, 200, 100], "bands": [bands.tobytes()] * 3 + [(~bands).tobytes()]})
+    parts = list(line_dedup._packed_bands(iter([batch])))
+    found = [r for b in line_dedup._sorted_bands(iter(parts), 75) for r in b.to_pylist()]
+    assert sorted(r["node"] for r in found) == [1] * 16 + [2] * 16
+    assert len({r["band"] for r in found}) == 16
+
+
+def test_bitmaps_tell_long_lines_apart():
+    """Made-up hashes: lines of 1,500 shingles with 75% and with 30% in common."""
+    draw = np.random.default_rng(5)
+    for common, similar in ((1286, True), (692, False)):
+        own = draw.integers(0, 1 << 48, 3000 - common, dtype=np.uint64)
+        x, y = (line_dedup.bitmaps(np.zeros(1500, np.int64), np.sort(part), 1)[0] for part in (own[:1500], own[-1500:]))
+        assert (np.bitwise_count(x ^ y).sum() <= 121) == similar
+
+
+def test_written_stages_leave_no_shuffle_files(spark, tmp_path):
+    from keelson.llm.staging import Stage
+
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    before = tracker.shuffleStatuses().size()
+    written = Stage(spark, "test").write(spark.range(1000).repartition(3, "id"), "rows")
+    assert written.count() == 1000 and tracker.shuffleStatuses().size() <= before + 1  # the count's own
+
+
 @pytest.mark.parametrize("size", [8, 32, 400])
 def test_lines_at_the_threshold_share_a_band(size):
     """Made-up hashes: pairs of sets with exactly 75% in common, small and large."""
