@@ -115,6 +115,24 @@ def test_pieces_give_the_same_ids_as_whole_texts():
         assert np.frombuffer(encoder.encode(text), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_new_pieces_are_encoded_in_groups_with_the_ids_of_whole_texts():
+    encoder, draw = token_files.Encoder(token_files.default_tokenizer(), "<u2"), random.Random(5)
+    # Made-up texts with blanks of all kinds, marks, contractions and letters beyond ASCII.
+    parts = ["a", "Bc", "7", " ", " ", " ", "\n", "\t", "'s", "'", ".", ",-", "é", "à", "語", "’", "\x1c", "\x85", "\xa0", "\u1680", "\u180e", "\u2003", "\u2028", "\u205f", "\u3000", "\u200b"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(14))) for _ in range(20_000)]
+    expected = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    offsets, ids = encoder.encode_texts(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == expected
+    special = ["a <|endoftext|> b", None, ""]
+    offsets, ids = encoder.encode_texts(pa.array(special))
+    assert ids.tolist() == encoder.tokenizer.encode(special[0], add_special_tokens=False).ids and offsets.tolist() == [0, len(ids), len(ids), len(ids)]
+
+    asked, plain = [], encoder._plain
+    encoder._plain = lambda texts: asked.extend(texts) or plain(texts)
+    encoder.encode_texts(pa.array([" ".join(words(6, 500)), " ".join(f"{w}q" for w in words(7, 500))]))
+    assert 0 < len(asked) < 50
+
+
 def test_quality_model_separates_held_out_texts(spark):
     good = [(i, " ".join(words(i, 80)) + ".", 1) for i in range(160)]
     bad = [(1000 + i, " ".join(w.upper() + "!!" for w in words(i, 80)), 0) for i in range(80)]
